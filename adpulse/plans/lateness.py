@@ -184,3 +184,25 @@ def dedup_key_growth(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("records") - F.col("new_keys")).alias("repeats"),
         F.sum("new_keys").over(upto).alias("keys_held"),
     )
+
+
+def modeled_stream_report(spark: SparkSession, folder: str, delay_s: int = 10) -> DataFrame:
+    """What the continuous report writes by the end of the replay, computed in batch.
+
+    Accepted (not late) kept rows, grouped per campaign and minute, for the
+    windows closed by the end, joined to the dimension.
+    """
+    from adpulse.functions.timecols import label
+    from adpulse.operators.windows import finish_metrics, metric_aggregates, with_duration
+    from adpulse.plans.views import campaigns
+
+    records, batches = batched_records(spark, folder)
+    rows, _ = lateness(kept_rows(records), batches, delay_s)
+    emitted = with_duration(rows.where(F.col("emitted")))
+    metrics = finish_metrics(
+        emitted.groupBy("campaign_id", "window_start").agg(*metric_aggregates()), ["campaign_id", "window_start"]
+    )
+    joined = attach_dimension(metrics, campaigns(spark, folder).select("campaign_id", "network_id"), "campaign_id")
+    return joined.select(
+        "campaign_id", "network_id", label("window_start").alias("minute_timestamp"), "avg_duration", "total_count"
+    )
