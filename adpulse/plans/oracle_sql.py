@@ -78,3 +78,150 @@ CAMPAIGN_MINUTE_REPORT = _report(60)
 
 # The same report over epoch-aligned hours.
 CAMPAIGN_HOUR_REPORT = _report(3600)
+
+_BUCKET_MINUTE = "time_bucket(INTERVAL 60 SECOND, {c}, TIMESTAMPTZ '1970-01-01 00:00:00+00')"
+_BUCKET_HOUR = "time_bucket(INTERVAL 3600 SECOND, {c}, TIMESTAMPTZ '1970-01-01 00:00:00+00')"
+
+# First delivery per view id, with its coordinates and decoded fields.
+UNIQUE_VIEW_ROWS = UNIQUE_VIEWS + """
+SELECT view_id, kafka_partition, kafka_offset, start_timestamp, end_timestamp, banner_id, campaign_id FROM views
+"""
+
+# Whole-second duration of every record.
+RECORD_DURATIONS = DECODED + f"""
+SELECT topic, kafka_partition, kafka_offset, view_id, {_DURATION} AS view_duration FROM decoded
+"""
+
+# Epoch-aligned minute of each record's end time, with the report label.
+RECORD_MINUTES = DECODED + f"""
+SELECT topic, kafka_partition, kafka_offset,
+       {_BUCKET_MINUTE.format(c='end_timestamp')} AS window_start,
+       {_BUCKET_MINUTE.format(c='end_timestamp')} + INTERVAL 60 SECOND AS window_end,
+       strftime({_BUCKET_MINUTE.format(c='end_timestamp')}, '%Y-%m-%d_%H-%M-%S') AS minute_timestamp
+FROM decoded WHERE end_timestamp IS NOT NULL
+"""
+
+# Per campaign and minute metrics before the dimension join.
+CAMPAIGN_MINUTE_METRICS = UNIQUE_VIEWS + f"""
+SELECT campaign_id, {_BUCKET_MINUTE.format(c='end_timestamp')} AS window_start,
+       CAST({_ROUNDED_MEAN} AS DOUBLE) AS avg_duration, count(view_id) AS total_count
+FROM (SELECT *, {_DURATION} AS dur FROM views WHERE end_timestamp IS NOT NULL)
+GROUP BY ALL
+"""
+
+# Unique views joined to every matching dimension row.
+ENRICHED_VIEWS = UNIQUE_VIEWS + """
+SELECT v.view_id, v.campaign_id, v.end_timestamp, c.network_id, c.campaign_name
+FROM views v JOIN campaigns c ON v.campaign_id = c.campaign_id
+"""
+
+# Per network and minute over joined views.
+NETWORK_MINUTES = UNIQUE_VIEWS + f"""
+SELECT c.network_id, strftime({_BUCKET_MINUTE.format(c='v.end_timestamp')}, '%Y-%m-%d_%H-%M-%S') AS minute_timestamp,
+       count(DISTINCT v.campaign_id) AS campaigns,
+       CAST({_ROUNDED_MEAN} AS DOUBLE) AS avg_duration, count(v.view_id) AS total_count
+FROM (SELECT *, {_DURATION} AS dur FROM views WHERE end_timestamp IS NOT NULL) v
+JOIN campaigns c ON v.campaign_id = c.campaign_id
+GROUP BY ALL
+"""
+
+# Exact distinct banners per campaign.
+CAMPAIGN_BANNERS = UNIQUE_VIEWS + """
+SELECT campaign_id, count(*) AS views, count(DISTINCT banner_id) AS banners
+FROM views WHERE view_id IS NOT NULL AND campaign_id IS NOT NULL GROUP BY ALL
+"""
+
+# Views and campaigns per banner and hour.
+BANNER_HOURS = UNIQUE_VIEWS + f"""
+SELECT banner_id, {_BUCKET_HOUR.format(c='end_timestamp')} AS hour_start,
+       count(*) AS views, count(DISTINCT campaign_id) AS campaigns
+FROM views WHERE banner_id IS NOT NULL AND end_timestamp IS NOT NULL AND view_id IS NOT NULL GROUP BY ALL
+"""
+
+# Running views per campaign by minute.
+CUMULATIVE_VIEWS = UNIQUE_VIEWS + f""",
+per_minute AS (
+  SELECT campaign_id, {_BUCKET_MINUTE.format(c='end_timestamp')} AS minute_start, count(*) AS views
+  FROM views WHERE end_timestamp IS NOT NULL AND view_id IS NOT NULL AND campaign_id IS NOT NULL GROUP BY ALL)
+SELECT campaign_id, minute_start, views,
+       sum(views) OVER (PARTITION BY campaign_id ORDER BY minute_start) AS cumulative_views
+FROM per_minute
+"""
+
+# Duration histogram per campaign.
+DURATION_BUCKETS = UNIQUE_VIEWS + f"""
+SELECT campaign_id,
+  CASE WHEN dur < 0 THEN 'negative' WHEN dur < 10 THEN '0-9' WHEN dur < 60 THEN '10-59'
+       WHEN dur < 300 THEN '60-299' WHEN dur < 900 THEN '300-899' WHEN dur < 1800 THEN '900-1799'
+       ELSE '1800+' END AS bucket,
+  count(*) AS views
+FROM (SELECT *, {_DURATION} AS dur FROM views
+      WHERE start_timestamp IS NOT NULL AND end_timestamp IS NOT NULL AND campaign_id IS NOT NULL)
+GROUP BY ALL
+"""
+
+# Unique views ending before they start.
+NEGATIVE_DURATIONS = UNIQUE_VIEWS + f"""
+SELECT view_id, campaign_id, start_timestamp, end_timestamp, {_DURATION} AS view_duration
+FROM views WHERE start_timestamp IS NOT NULL AND end_timestamp IS NOT NULL AND {_DURATION} < 0
+"""
+
+# Campaigns named by views but missing from the dimension.
+UNKNOWN_CAMPAIGNS = UNIQUE_VIEWS + """
+SELECT campaign_id, count(view_id) AS views, min(end_timestamp) AS first_end, max(end_timestamp) AS last_end
+FROM views WHERE campaign_id IS NOT NULL
+  AND campaign_id NOT IN (SELECT campaign_id FROM campaigns WHERE campaign_id IS NOT NULL)
+GROUP BY ALL
+"""
+
+# Dimension rows with no view at all.
+SILENT_CAMPAIGNS = UNIQUE_VIEWS + """
+SELECT network_id, campaign_id, campaign_name FROM campaigns c
+WHERE campaign_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM views v WHERE v.campaign_id = c.campaign_id)
+"""
+
+# Repeated or missing campaign ids in the dimension.
+CAMPAIGN_KEY_CONFLICTS = """
+SELECT campaign_id, count(*) AS listings, count(DISTINCT network_id) AS networks,
+       count(DISTINCT campaign_name) AS names,
+       count(*) - count(DISTINCT (network_id, campaign_id, campaign_name)) AS exact_repeats
+FROM campaigns GROUP BY campaign_id
+HAVING count(*) > 1 OR campaign_id IS NULL
+"""
+
+# Offset range and gaps per topic partition.
+OFFSET_GAPS = """
+SELECT topic, kafka_partition, count(*) AS records, min(kafka_offset) AS min_offset, max(kafka_offset) AS max_offset,
+       max(kafka_offset) - min(kafka_offset) + 1 - count(*) AS missing,
+       min(kafka_time) AS first_time, max(kafka_time) AS last_time
+FROM view_messages GROUP BY ALL
+"""
+
+# Records, payload bytes and empty payloads per partition and minute.
+PARTITION_MINUTE_LOAD = f"""
+SELECT kafka_partition, {_BUCKET_MINUTE.format(c='kafka_time')} AS minute_start, count(*) AS records,
+       coalesce(sum(octet_length(msg_value)), 0) AS payload_bytes,
+       count(*) FILTER (WHERE msg_value IS NULL OR octet_length(msg_value) = 0) AS empty_payloads
+FROM view_messages GROUP BY ALL
+"""
+
+# Records whose view ends after the broker received them.
+FUTURE_ENDS = DECODED + """
+SELECT kafka_partition, kafka_offset, view_id, campaign_id, end_timestamp, kafka_time,
+       epoch(date_trunc('second', end_timestamp))::BIGINT - epoch(date_trunc('second', kafka_time))::BIGINT AS skew_s
+FROM decoded WHERE end_timestamp > kafka_time
+"""
+
+# Three most viewed campaigns per network and hour.
+TOP_CAMPAIGNS = UNIQUE_VIEWS + f""",
+pairs AS (SELECT DISTINCT network_id, campaign_id FROM campaigns WHERE network_id IS NOT NULL),
+per AS (
+  SELECT p.network_id, {_BUCKET_HOUR.format(c='v.end_timestamp')} AS hour_start, v.campaign_id, count(*) AS views
+  FROM views v JOIN pairs p ON v.campaign_id = p.campaign_id
+  WHERE v.end_timestamp IS NOT NULL AND v.view_id IS NOT NULL GROUP BY ALL),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY network_id, hour_start ORDER BY views DESC, campaign_id) AS view_rank
+  FROM per)
+SELECT network_id, hour_start, CAST(view_rank AS INTEGER) AS view_rank, campaign_id, views FROM ordered WHERE view_rank <= 3
+"""
