@@ -53,7 +53,7 @@ def _run(spark: SparkSession, start, *, idle_batches: bool = True) -> None:
         raise query.exception()
 
 
-def _replayed_report(spark: SparkSession, folder: str, stop_before: dt.datetime | None = None) -> str:
+def replay_report(spark: SparkSession, folder: str, stop_before: dt.datetime | None = None) -> str:
     """Stream the report over the replayed topic; return its output folder.
 
     With ``stop_before`` the run stops after the last minute before that
@@ -83,7 +83,7 @@ def continuous_report_folder(spark: SparkSession, folder: str) -> str:
     """Output folder of a finished continuous-report run over ``folder``."""
     key = ("report", folder)
     if key not in _finished:
-        _finished[key] = _replayed_report(spark, folder)
+        _finished[key] = replay_report(spark, folder)
     return _finished[key]
 
 
@@ -91,7 +91,7 @@ def restarted_report_folder(spark: SparkSession, folder: str) -> str:
     """Output folder of a report run stopped after 09:59 and restarted."""
     key = ("restart", folder)
     if key not in _finished:
-        _finished[key] = _replayed_report(spark, folder, stop_before=dt.datetime(2026, 3, 2, 10, 0))
+        _finished[key] = replay_report(spark, folder, stop_before=dt.datetime(2026, 3, 2, 10, 0))
     return _finished[key]
 
 
