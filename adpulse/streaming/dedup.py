@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -27,13 +26,15 @@ def _keep_first(order: list[str]):
             for _ in chunks:
                 pass
             return
-        best = None
+        best, best_key = None, None
         # Chunks arrive in Arrow batches; keep only the running minimum.
         for chunk in chunks:
             if chunk.empty:
                 continue
             head = chunk.sort_values(order, kind="mergesort").head(1)
-            best = head if best is None else pd.concat([best, head]).sort_values(order, kind="mergesort").head(1)
+            key = tuple(head[c].iloc[0] for c in order)
+            if best is None or key < best_key:
+                best, best_key = head, key
         if best is None:
             return
         state.update((True,))
