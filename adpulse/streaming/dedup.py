@@ -1,57 +1,55 @@
-"""Stateful first-arrival deduplication for streams.
-
-Spark's streaming ``dropDuplicates`` keeps an arbitrary copy when several
-copies of a key meet in one micro-batch.  The report needs the earliest
-delivery, so this operator keeps, per key, a "seen" flag in the state store
-and emits the smallest row by the arrival order the first time a key shows
-up.  Keys never expire, like the built-in operator without a watermark.
+"""First-arrival deduplication for streams.
+
+Spark's streaming ``dropDuplicates`` remembers every key across
+micro-batches but keeps an arbitrary copy when several copies of a key meet
+in one batch.  The report needs the earliest delivery, so deduplication runs
+in two steps:
+
+1. inside each micro-batch, rows are hash-partitioned on the key and one
+   vectorized pass per partition keeps the earliest row of each key by the
+   arrival order (pandas over Arrow batches, one call per partition, not
+   per key);
+2. the built-in stateful ``dropDuplicates`` then drops keys seen in earlier
+   batches.  After step 1 a key occurs at most once per batch, so the row it
+   keeps is the first arrival.
+
+Null keys share one group in both steps.  Step 1 holds one partition of one
+micro-batch in memory, which the source's per-trigger limit bounds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from adpulse.schemas import ARRIVAL_ORDER
 
-SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType(), False)])
-
 
-def _keep_first(order: list[str]):
-    def keep_first(key, chunks, state):
-        if state.exists:
-            for _ in chunks:
-                pass
-            return
-        best, best_key = None, None
-        # Chunks arrive in Arrow batches; keep only the running minimum.
-        for chunk in chunks:
-            if chunk.empty:
-                continue
-            head = chunk.sort_values(order, kind="mergesort").head(1)
-            key = tuple(head[c].iloc[0] for c in order)
-            if best is None or key < best_key:
-                best, best_key = head, key
-        if best is None:
+def _earliest_per_key(key: str, order: list[str]):
+    def pick(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
             return
-        state.update((True,))
-        yield best
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        rows = rows.sort_values(order, kind="mergesort")
+        yield rows.drop_duplicates(subset=[key], keep="first")
 
-    return keep_first
+    return pick
+
+
+def earliest_in_batch(
+    df: DataFrame, key: str = "view_id", order: Sequence[str] = ARRIVAL_ORDER, partitions: int | None = None
+) -> DataFrame:
+    """Keep the earliest row of each key within each micro-batch (stateless)."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key).mapInPandas(_earliest_per_key(key, list(order)), df.schema)
 
 
 def first_arrival_stream(
     df: DataFrame, key: str = "view_id", order: Sequence[str] = ARRIVAL_ORDER
 ) -> DataFrame:
-    """Emit each key's earliest row once, across all micro-batches (append mode).
-
-    Null keys share one group.  Works on a streaming DataFrame; each key's
-    rows of a batch are reduced chunk by chunk, so memory per key stays at one
-    Arrow batch.
-    """
-    return df.groupBy(key).applyInPandasWithState(
-        _keep_first(list(order)), df.schema, SEEN_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    """Emit each key's earliest row once, across all micro-batches (append mode)."""
+    return earliest_in_batch(df, key, order).dropDuplicates([key])
