@@ -75,11 +75,15 @@ def minimal_watermark_delay(
     A row is late for every delay up to its slack, so the loss at delay D is
     the number of rows with slack >= D.  The answer is one more than the
     (T+1)-th largest slack, T = floor(max_loss x kept rows), read off the
-    slack histogram (one row per distinct slack second) with running sums.
+    slack histogram (one row per slack second in range) with running sums.
     """
     records, batches = batched_records(spark, folder)
     rows, _ = lateness(kept_rows(records), batches)
-    hist = rows.groupBy("slack_s").agg(F.count(F.lit(1)).alias("n"))
+    # Only delays 0..max_delay_s are searched, so slack outside that range is
+    # clamped: the histogram has at most max_delay_s + 3 rows however long
+    # the data spans, and its ordered windows stay small.
+    clamped = F.least(F.greatest(F.col("slack_s"), F.lit(-1)), F.lit(max_delay_s + 1))
+    hist = rows.select(clamped.alias("slack_s")).groupBy("slack_s").agg(F.count(F.lit(1)).alias("n"))
     whole = Window.orderBy("slack_s").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     desc = Window.orderBy(F.col("slack_s").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
     hist = hist.withColumn("kept_rows", F.sum("n").over(whole)).withColumn("at_least", F.sum("n").over(desc))

@@ -225,3 +225,37 @@ ordered AS (
   FROM per)
 SELECT network_id, hour_start, CAST(view_rank AS INTEGER) AS view_rank, campaign_id, views FROM ordered WHERE view_rank <= 3
 """
+
+# What the continuous report has written once the replayed topic is done:
+# one micro-batch per arrival minute holding records, first arrival per id,
+# rows without end time or campaign ignored, a row late when its window ends
+# at or before the max kept end time two batches back minus 10 s, and the
+# windows ending at or before the final max minus 10 s written.
+STREAMED_MINUTE_REPORT = UNIQUE_VIEWS + f""",
+batches AS (
+  SELECT b, row_number() OVER (ORDER BY b) - 1 AS batch_id
+  FROM (SELECT DISTINCT {_BUCKET_MINUTE.format(c='kafka_time')} AS b FROM decoded)),
+kept AS (
+  SELECT v.*, bt.batch_id FROM views v
+  JOIN batches bt ON {_BUCKET_MINUTE.format(c='v.kafka_time')} = bt.b
+  WHERE v.end_timestamp IS NOT NULL AND v.campaign_id IS NOT NULL),
+per_batch AS (
+  SELECT bt.batch_id, max(k.end_timestamp) AS bmax
+  FROM batches bt LEFT JOIN kept k ON k.batch_id = bt.batch_id GROUP BY bt.batch_id),
+running AS (
+  SELECT batch_id, max(bmax) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS m
+  FROM per_batch),
+marks AS (SELECT batch_id, lag(m, 2) OVER (ORDER BY batch_id) AS m2 FROM running),
+accepted AS (
+  SELECT k.*, {_BUCKET_MINUTE.format(c='k.end_timestamp')} AS w, {_DURATION} AS dur
+  FROM kept k JOIN marks mk ON mk.batch_id = k.batch_id
+  WHERE mk.m2 IS NULL OR {_BUCKET_MINUTE.format(c='k.end_timestamp')} + INTERVAL 60 SECOND > mk.m2 - INTERVAL 10 SECOND),
+per_window AS (
+  SELECT campaign_id, w, {_ROUNDED_MEAN} AS avg_duration, count(view_id) AS total_count
+  FROM accepted
+  WHERE w + INTERVAL 60 SECOND <= (SELECT max(end_timestamp) FROM kept) - INTERVAL 10 SECOND
+  GROUP BY ALL)
+SELECT campaign_id, network_id, strftime(w, '%Y-%m-%d_%H-%M-%S') AS minute_timestamp,
+       CAST(avg_duration AS DOUBLE) AS avg_duration, total_count
+FROM per_window JOIN campaigns USING (campaign_id)
+"""

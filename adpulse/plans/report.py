@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions.payload import decode_view, raw_text
 from adpulse.functions.stats import rounded_mean
 from adpulse.functions.timecols import PAYLOAD_TIME_FORMAT, bucket_end, bucket_start, duration_seconds, label
 from adpulse.operators.enrich import attach_dimension
@@ -175,8 +174,3 @@ def json_encode_views(spark: SparkSession, folder: str) -> DataFrame:
     """Records with a view id, re-encoded as producer payload text."""
     rows = decoded_records(spark, folder).where(F.col("view_id").isNotNull())
     return rows.select("topic", "kafka_partition", "kafka_offset", encode_view().alias("payload"))
-
-
-def decode_payload_text(text_col: str = "payload"):
-    """Inverse of ``encode_view`` for round-trip checks."""
-    return decode_view(raw_text(text_col))

@@ -40,7 +40,7 @@ REPLAY_STATE_PARTITIONS = 4
 _finished: dict[tuple[str, str], str] = {}
 
 
-def _run(spark: SparkSession, start, *, idle_batches: bool = True) -> None:
+def run_to_end(spark: SparkSession, start, *, idle_batches: bool = True) -> None:
     """Start a query with replay settings and wait until it ends; re-raise its failure."""
     settings = {
         "spark.sql.shuffle.partitions": REPLAY_STATE_PARTITIONS,
@@ -73,9 +73,9 @@ def replay_report(spark: SparkSession, folder: str, stop_before: dt.datetime | N
     if stop_before is not None:
         cutoff = int(stop_before.replace(tzinfo=dt.timezone.utc).timestamp() // 60)
         replay.land(spark, until=cutoff)
-        _run(spark, start, idle_batches=False)
+        run_to_end(spark, start, idle_batches=False)
     replay.land(spark)
-    _run(spark, start)
+    run_to_end(spark, start)
     return output
 
 
@@ -118,7 +118,7 @@ def stream_deduplicate(spark: SparkSession, folder: str) -> DataFrame:
     work, stream = _replayed_minutes(spark, folder, "dedup")
     decoded = decode_records(stream, keep=["kafka_time", "kafka_partition", "kafka_offset"])
     firsts = first_arrival_stream(decoded, "view_id")
-    _run(spark, lambda: start_parquet_append(firsts, f"{work}/output", f"{work}/checkpoint", AVAILABLE_NOW))
+    run_to_end(spark, lambda: start_parquet_append(firsts, f"{work}/output", f"{work}/checkpoint", AVAILABLE_NOW))
     return spark.read.parquet(f"{work}/output").select(
         "view_id", "kafka_partition", "kafka_offset", "start_timestamp", "end_timestamp", "banner_id", "campaign_id"
     )
@@ -128,22 +128,26 @@ def stream_window_metrics_append(spark: SparkSession, folder: str) -> DataFrame:
     """Per campaign one-minute metrics of the replayed stream, append mode, no join."""
     work, stream = _replayed_minutes(spark, folder, "metrics")
     metrics = windowed_metrics_stream(unique_stream_views(stream))
-    _run(spark, lambda: start_parquet_append(metrics, f"{work}/output", f"{work}/checkpoint", AVAILABLE_NOW))
+    run_to_end(spark, lambda: start_parquet_append(metrics, f"{work}/output", f"{work}/checkpoint", AVAILABLE_NOW))
     return spark.read.parquet(f"{work}/output").select(
         "campaign_id", "window_start", "window_end", "avg_duration", "total_count"
     )
 
 
-def stream_dedup_within_watermark(spark: SparkSession, folder: str, delay: str = "10 seconds") -> DataFrame:
-    """Bounded deduplication: ids are forgotten once the event-time watermark passes them.
+def stream_dedup_within_watermark(
+    spark: SparkSession, folder: str, time_col: str = "kafka_time", delay: str = "30 minutes"
+) -> DataFrame:
+    """Bounded deduplication: an id is forgotten once the watermark passes it.
 
-    State stays finite, at the price of recounting an id delivered again
-    after the watermark passed its end time.
+    The watermark runs on arrival time, so state holds only the ids of the
+    last ``delay`` of traffic and no record is dropped as late (arrival time
+    only moves forward); a copy arriving more than ``delay`` after the first
+    is kept again.  The unbounded ``stream_deduplicate`` never forgets.
     """
     work, stream = _replayed_minutes(spark, folder, "dedup-bounded")
-    rows = typed_records(stream).where(F.col("end_timestamp").isNotNull())
-    bounded = rows.withWatermark("end_timestamp", delay).dropDuplicatesWithinWatermark(["view_id"])
-    _run(spark, lambda: start_parquet_append(bounded, f"{work}/output", f"{work}/checkpoint", AVAILABLE_NOW))
+    rows = typed_records(stream)
+    bounded = rows.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(["view_id"])
+    run_to_end(spark, lambda: start_parquet_append(bounded, f"{work}/output", f"{work}/checkpoint", AVAILABLE_NOW))
     return spark.read.parquet(f"{work}/output")
 
 
@@ -152,7 +156,7 @@ def kafka_view_ingest(spark: SparkSession, folder: str) -> DataFrame:
     work, stream = _replayed_minutes(spark, folder, "ingest")
     # Ingest is stateless: let each micro-batch take many files.
     wide = stream.sparkSession.readStream.schema(stream.schema).parquet(f"{work}/source")
-    _run(spark, lambda: start_parquet_append(typed_records(wide), f"{work}/output", f"{work}/checkpoint", AVAILABLE_NOW))
+    run_to_end(spark, lambda: start_parquet_append(typed_records(wide), f"{work}/output", f"{work}/checkpoint", AVAILABLE_NOW))
     return spark.read.parquet(f"{work}/output")
 
 
@@ -216,7 +220,7 @@ def payload_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """
     work, landed = _landed_files(spark, folder, "file-ingest")
     classified = classify_lines(landed.stream(spark))
-    _run(
+    run_to_end(
         spark,
         lambda: start_parquet_append(classified, f"{work}/output", f"{work}/checkpoint", AVAILABLE_NOW, ("status",)),
     )
@@ -243,5 +247,5 @@ def file_stream_campaign_report(spark: SparkSession, folder: str) -> DataFrame:
         "campaign_id", "network_id", label("window_start").alias("minute_timestamp"), "avg_duration", "total_count"
     )
     output = f"{work}/output"
-    _run(spark, lambda: start_report_sink(report, output, f"{work}/checkpoint", AVAILABLE_NOW))
+    run_to_end(spark, lambda: start_report_sink(report, output, f"{work}/checkpoint", AVAILABLE_NOW))
     return read_report(spark, output).select(*REPORT_COLUMNS)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.payload import readable_text
 from adpulse.functions.timecols import bucket_start, duration_seconds, epoch_seconds, seconds_between
 from adpulse.operators.enrich import attach_dimension
+from adpulse.operators.quantiles import kth_smallest
 from adpulse.operators.ranking import sample_per_group, top_k
 from adpulse.operators.sketches import approx_distinct, approx_quantiles
 from adpulse.plans.views import campaigns, complete, decoded_records, unique_views
@@ -148,15 +149,19 @@ def approx_arrival_delay_quantiles(spark: SparkSession, folder: str) -> DataFram
 
 def arrival_delay_profile(spark: SparkSession, folder: str, close_after_s: float = 70.0) -> DataFrame:
     """Per minute of arrival: delay count, min, max, mean, lower median, and delays over 70 s."""
-    rows = _arrival_delays(spark, folder)
-    return rows.groupBy(bucket_start("kafka_time", MINUTE).alias("minute_start")).agg(
+    rows = _arrival_delays(spark, folder).withColumn("minute_start", bucket_start("kafka_time", MINUTE))
+    stats = rows.groupBy("minute_start").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("delay").alias("min_delay"),
         F.max("delay").alias("max_delay"),
         F.avg("delay").alias("mean_delay"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").alias("median_delay"),
         F.count(F.when(F.col("delay") > close_after_s, True)).alias("over_70s"),
     )
+    # Lower median: the smallest delay with at least half of the delays <= it.
+    median = kth_smallest(rows, ["minute_start"], "delay", F.ceil(F.col("n") / 2), out="median_delay")
+    return stats.join(median, "minute_start").select(
+        "minute_start", "n", "min_delay", "max_delay", "mean_delay", "median_delay", "over_70s"
+    )
 
 
 def approx_distinct_views_per_window(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,3 +47,33 @@ def publish(
         F.col(value).cast("binary").alias("msg_value"),
         *[c for c in df.columns if c not in (topic_col, value)],
     ).write.mode("append").partitionBy("topic").parquet(path)
+
+
+def start_publish_stream(
+    df: DataFrame,
+    servers: str,
+    checkpoint: str,
+    *,
+    value: str = "value",
+    topic: str | None = None,
+    topic_col: str | None = None,
+    trigger: dict | None = None,
+    options: dict | None = None,
+):
+    """Publish a stream of payloads to Kafka, one unkeyed message per row.
+
+    Either ``topic`` names one topic for every row, or ``topic_col`` holds it
+    per row.  Returns the running ``StreamingQuery``.
+    """
+    messages = kafka_messages(df, value, topic_col)
+    writer = (
+        messages.writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "0 seconds"}))
+    )
+    if topic:
+        writer = writer.option("topic", topic)
+    for k, v in {**PRODUCER_OPTIONS, **(options or {})}.items():
+        writer = writer.option(k, v)
+    return writer.start()

@@ -10,7 +10,7 @@ import json
 import pytest
 
 from adpulse.plans import oracle_sql as osql
-from adpulse.plans import outputs, quality, report, traffic
+from adpulse.plans import lateness, outputs, quality, report, traffic
 from conftest import assert_same_rows, duck, write_tables
 
 DAY = dt.datetime(2024, 1, 1)
@@ -98,6 +98,7 @@ ORACLES = [
     (quality.campaigns_without_views, osql.SILENT_CAMPAIGNS),
     (quality.campaign_key_conflicts, osql.CAMPAIGN_KEY_CONFLICTS),
     (outputs.partitioned_report_sink, osql.CAMPAIGN_MINUTE_REPORT),
+    (lateness.modeled_stream_report, osql.STREAMED_MINUTE_REPORT),
 ]
 
 

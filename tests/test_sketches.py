@@ -57,3 +57,14 @@ def test_review_sample_laws(spark, small):
     again = traffic.payload_review_sample(spark, small)
     assert sample.exceptAll(again).count() == 0
     assert sample.select("kafka_partition", "kafka_offset").distinct().count() == sample.count()
+
+
+def test_exact_median_matches_brute_force(spark, medium):
+    profile = {r["minute_start"]: r["median_delay"] for r in traffic.arrival_delay_profile(spark, medium).collect()}
+    delays = traffic._arrival_delays(spark, medium).select("kafka_time", "delay").toPandas()
+    delays["minute"] = delays["kafka_time"].dt.floor("min")
+    assert len(profile) == delays["minute"].nunique()
+    for minute, group in delays.groupby("minute"):
+        values = sorted(group["delay"])
+        want = values[math.ceil(len(values) / 2) - 1]
+        assert profile[minute.to_pydatetime()] == want

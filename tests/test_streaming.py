@@ -11,7 +11,8 @@ import pytest
 
 from adpulse.plans import lateness, streams
 from adpulse.sinks.parquet import read_report
-from conftest import write_tables
+from adpulse.plans import oracle_sql as osql
+from conftest import duck, write_tables
 
 DAY = dt.datetime(2024, 1, 1)
 
@@ -77,6 +78,11 @@ def test_model_matches_stream(spark, replay_folder):
     assert sorted(tuple(r) for r in rows) == EXPECTED
 
 
+def test_duckdb_statement_of_the_stream(replay_folder):
+    rows = duck(replay_folder).execute(osql.STREAMED_MINUTE_REPORT).fetchall()
+    assert sorted(rows) == EXPECTED
+
+
 def test_late_loss_counts(spark, replay_folder):
     rows = {r["delay_s"]: r.asDict() for r in lateness.late_loss_by_delay(spark, replay_folder, delays=(10,)).collect()}
     assert rows[10]["kept_rows"] == 8
@@ -110,3 +116,26 @@ def test_minimal_delay_is_smallest_passing(spark, small):
     assert loss[d]["late_rows"] == best["late_rows"]
     assert loss[d]["late_rows"] <= 0.01 * best["kept_rows"]
     assert loss[d - 1]["late_rows"] > 0.01 * best["kept_rows"]
+
+
+def test_stream_dedup_keeps_earliest_copy_within_a_batch(spark, tmp_path):
+    from adpulse.plans import report
+
+    minute = DAY + dt.timedelta(minutes=10)
+    # Made-up conflicting copies: the same id in one arrival minute with
+    # different campaigns; the copy with the earlier broker time must win.
+    late_copy = json.dumps({"view_id": "x", "end_timestamp": "2024-01-01T00:00:30", "campaign_id": 10})
+    early_copy = json.dumps({"view_id": "x", "end_timestamp": "2024-01-01T00:00:31", "campaign_id": 20})
+    records = [
+        (1, 9, minute + dt.timedelta(seconds=5), late_copy),
+        (0, 3, minute + dt.timedelta(seconds=1), early_copy),
+        (2, 0, minute + dt.timedelta(seconds=1), json.dumps({"view_id": None, "campaign_id": 30})),
+        (2, 1, minute + dt.timedelta(seconds=2), json.dumps({"view_id": None, "campaign_id": 40})),
+        (0, 4, minute + dt.timedelta(minutes=1), early_copy),
+    ]
+    folder = write_tables(spark, str(tmp_path), records, [(1, 10, "ten")])
+    streamed = streams.stream_deduplicate(spark, folder)
+    batch = report.deduplicate_views(spark, folder)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    got = {r["view_id"]: r["campaign_id"] for r in streamed.collect()}
+    assert got == {"x": 20, None: 30}
