@@ -96,3 +96,11 @@ def write_tables(spark, folder: str, records=None, campaigns=None) -> str:
             "overwrite"
         ).parquet(f"{folder}/campaigns.parquet")
     return folder
+
+
+def write_lines(spark, folder: str, lines) -> str:
+    """Write made-up landed file lines: (file_path, line_number, line, file_time)."""
+    spark.createDataFrame(lines, "file_path string, line_number bigint, line string, file_time timestamp").write.mode(
+        "overwrite"
+    ).parquet(f"{folder}/payload_lines.parquet")
+    return folder

@@ -139,3 +139,16 @@ def test_stream_dedup_keeps_earliest_copy_within_a_batch(spark, tmp_path):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     got = {r["view_id"]: r["campaign_id"] for r in streamed.collect()}
     assert got == {"x": 20, None: 30}
+
+
+def test_window_metrics_stream(spark, replay_folder):
+    rows = sorted(
+        (r["campaign_id"], r["window_start"], r["window_end"], r["avg_duration"], r["total_count"])
+        for r in streams.stream_window_metrics_append(spark, replay_folder).collect()
+    )
+    minute = dt.timedelta(minutes=1)
+    assert rows == [
+        (10, DAY, DAY + minute, 1.0, 3),
+        (10, DAY + minute, DAY + 2 * minute, 1.0, 2),
+        (10, DAY + 3 * minute, DAY + 4 * minute, 1.0, 1),
+    ]
