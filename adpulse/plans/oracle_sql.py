@@ -259,3 +259,27 @@ SELECT campaign_id, network_id, strftime(w, '%Y-%m-%d_%H-%M-%S') AS minute_times
        CAST(avg_duration AS DOUBLE) AS avg_duration, total_count
 FROM per_window JOIN campaigns USING (campaign_id)
 """
+
+# Every broker record with its five decoded fields.
+DECODED_RECORDS = DECODED + """
+SELECT topic, kafka_partition, kafka_offset, view_id, start_timestamp, end_timestamp, banner_id, campaign_id
+FROM decoded
+"""
+
+# Records that cannot feed the report, each with the first reason that applies.
+QUARANTINED_RECORDS = DECODED + """
+, shaped AS (
+  SELECT v.topic, v.kafka_partition, v.kafka_offset, v.msg_value, d.view_id, d.end_timestamp, d.campaign_id,
+         (v.s IS NOT NULL AND NOT starts_with(v.s, chr(65279)) AND json_valid(v.s)) AS parses
+  FROM (SELECT *, try(decode(msg_value)) AS s FROM view_messages) v
+  JOIN decoded d USING (topic, kafka_partition, kafka_offset)),
+reasons AS (
+  SELECT *, CASE
+    WHEN msg_value IS NULL OR octet_length(msg_value) = 0 THEN 'no_payload'
+    WHEN NOT parses OR json_type(CASE WHEN parses THEN try(decode(msg_value)) END) <> 'OBJECT' THEN 'not_object'
+    WHEN view_id IS NULL THEN 'no_view_id'
+    WHEN end_timestamp IS NULL THEN 'no_end'
+    WHEN campaign_id IS NULL THEN 'no_campaign' END AS reason
+  FROM shaped)
+SELECT topic, kafka_partition, kafka_offset, reason, try(decode(msg_value)) AS payload FROM reasons WHERE reason IS NOT NULL
+"""

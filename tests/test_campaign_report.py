@@ -99,6 +99,8 @@ ORACLES = [
     (quality.campaign_key_conflicts, osql.CAMPAIGN_KEY_CONFLICTS),
     (outputs.partitioned_report_sink, osql.CAMPAIGN_MINUTE_REPORT),
     (lateness.modeled_stream_report, osql.STREAMED_MINUTE_REPORT),
+    (report.json_decode_views, osql.DECODED_RECORDS),
+    (quality.bad_payload_quarantine, osql.QUARANTINED_RECORDS),
 ]
 
 
