@@ -283,3 +283,83 @@ reasons AS (
   FROM shaped)
 SELECT topic, kafka_partition, kafka_offset, reason, try(decode(msg_value)) AS payload FROM reasons WHERE reason IS NOT NULL
 """
+
+_OBJECTS = DECODED + """,
+objs AS (
+  SELECT d.*, v.msg_value,
+         CASE WHEN v.s IS NOT NULL AND NOT starts_with(v.s, chr(65279)) AND json_valid(v.s)
+              THEN CASE WHEN json_type(CASE WHEN json_valid(v.s) THEN v.s END) = 'OBJECT' THEN v.s END END AS o
+  FROM (SELECT *, try(decode(msg_value)) AS s FROM view_messages) v
+  JOIN decoded d USING (topic, kafka_partition, kafka_offset))
+"""
+
+_ABSENT = "(coalesce(json_type(o, '$.{f}'), 'NULL') = 'NULL')"
+_FIELDS = ("view_id", "start_timestamp", "end_timestamp", "banner_id", "campaign_id")
+_ANY_ABSENT = " OR ".join(_ABSENT.format(f=f) for f in _FIELDS)
+_ANY_BAD = " OR ".join(f"(NOT {_ABSENT.format(f=f)} AND {f} IS NULL)" for f in _FIELDS)
+
+# Hourly payload health: missing, unreadable, incomplete, bad-valued, clean.
+PAYLOAD_HEALTH = _OBJECTS + f"""
+SELECT {_BUCKET_HOUR.format(c='kafka_time')} AS hour_start, count(*) AS records,
+  count(*) FILTER (WHERE msg_value IS NULL OR octet_length(msg_value) = 0) AS no_payload,
+  count(*) FILTER (WHERE NOT (msg_value IS NULL OR octet_length(msg_value) = 0) AND o IS NULL) AS not_object,
+  count(*) FILTER (WHERE o IS NOT NULL AND ({_ANY_ABSENT})) AS missing_fields,
+  count(*) FILTER (WHERE o IS NOT NULL AND ({_ANY_BAD})) AS bad_values,
+  count(*) FILTER (WHERE o IS NOT NULL AND NOT ({_ANY_ABSENT}) AND NOT ({_ANY_BAD})) AS clean
+FROM objs GROUP BY ALL
+"""
+
+_CANONICAL = "'[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}'"
+
+# Object payloads whose view id is not a canonical lower-case v4 UUID.
+VIEW_ID_DEFECTS = _OBJECTS + f""",
+ids AS (
+  SELECT topic, kafka_partition, kafka_offset, json_type(o, '$.view_id') AS t,
+         json_extract_string(o, '$.view_id') AS txt, CAST(json_extract(o, '$.view_id') AS VARCHAR) AS raw
+  FROM objs WHERE o IS NOT NULL),
+classified AS (
+  SELECT *, CASE
+    WHEN t IS NULL OR t = 'NULL' THEN 'missing'
+    WHEN t <> 'VARCHAR' THEN 'not_text'
+    WHEN regexp_full_match(txt, {_CANONICAL}) THEN NULL
+    WHEN txt = '' THEN 'empty'
+    WHEN regexp_full_match(regexp_replace(txt, '^\\s+|\\s+$', '', 'g'), {_CANONICAL}) THEN 'padded'
+    WHEN regexp_full_match(lower(txt), {_CANONICAL}) THEN 'upper_case'
+    ELSE 'not_uuid' END AS reason
+  FROM ids)
+SELECT topic, kafka_partition, kafka_offset, reason,
+       CASE WHEN reason = 'missing' THEN NULL WHEN t = 'VARCHAR' THEN txt ELSE raw END AS view_id
+FROM classified WHERE reason IS NOT NULL
+"""
+
+# Per decoded campaign: records, distinct ids, byte-identical resends, reused ids.
+DELIVERY_REPEATS = _OBJECTS + """,
+ordered AS (
+  SELECT *,
+    CASE WHEN msg_value IS NOT NULL THEN row_number() OVER (
+      PARTITION BY msg_value ORDER BY kafka_time, kafka_partition, kafka_offset) END AS byte_rank,
+    CASE WHEN view_id IS NOT NULL THEN row_number() OVER (
+      PARTITION BY view_id ORDER BY kafka_time, kafka_partition, kafka_offset) END AS id_rank
+  FROM objs)
+SELECT campaign_id, count(*) AS records, count(DISTINCT view_id) AS distinct_views,
+       count(*) FILTER (WHERE byte_rank > 1) AS byte_repeats,
+       count(*) FILTER (WHERE id_rank > 1) AS id_repeats
+FROM ordered GROUP BY campaign_id
+"""
+
+# View ids whose deliveries decode to two or more different views.
+CONFLICTING_COPIES = DECODED + """,
+ordered AS (
+  SELECT *,
+    first_value(campaign_id) OVER (PARTITION BY view_id ORDER BY kafka_time, kafka_partition, kafka_offset
+      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_c,
+    last_value(campaign_id) OVER (PARTITION BY view_id ORDER BY kafka_time, kafka_partition, kafka_offset
+      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_c
+  FROM decoded WHERE view_id IS NOT NULL)
+SELECT view_id, count(*) AS copies,
+       count(DISTINCT (start_timestamp, end_timestamp, banner_id, campaign_id)) AS variants,
+       any_value(first_c) AS first_campaign_id, any_value(last_c) AS last_campaign_id,
+       max(epoch(date_trunc('second', end_timestamp))::BIGINT) - min(epoch(date_trunc('second', end_timestamp))::BIGINT) AS end_spread_s
+FROM ordered GROUP BY view_id
+HAVING count(DISTINCT (start_timestamp, end_timestamp, banner_id, campaign_id)) >= 2
+"""

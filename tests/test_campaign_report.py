@@ -101,6 +101,10 @@ ORACLES = [
     (lateness.modeled_stream_report, osql.STREAMED_MINUTE_REPORT),
     (report.json_decode_views, osql.DECODED_RECORDS),
     (quality.bad_payload_quarantine, osql.QUARANTINED_RECORDS),
+    (quality.payload_quality_summary, osql.PAYLOAD_HEALTH),
+    (quality.invalid_view_ids, osql.VIEW_ID_DEFECTS),
+    (quality.duplicate_delivery_summary, osql.DELIVERY_REPEATS),
+    (quality.conflicting_view_copies, osql.CONFLICTING_COPIES),
 ]
 
 
