@@ -363,3 +363,62 @@ SELECT view_id, count(*) AS copies,
 FROM ordered GROUP BY view_id
 HAVING count(DISTINCT (start_timestamp, end_timestamp, banner_id, campaign_id)) >= 2
 """
+
+_KEPT_WITH_SLACK = UNIQUE_VIEWS + f""",
+batches AS (
+  SELECT b, row_number() OVER (ORDER BY b) - 1 AS batch_id
+  FROM (SELECT DISTINCT {_BUCKET_MINUTE.format(c='kafka_time')} AS b FROM decoded)),
+kept AS (
+  SELECT v.*, bt.batch_id FROM views v
+  JOIN batches bt ON {_BUCKET_MINUTE.format(c='v.kafka_time')} = bt.b
+  WHERE v.end_timestamp IS NOT NULL AND v.campaign_id IS NOT NULL),
+per_batch AS (
+  SELECT bt.batch_id, max(k.end_timestamp) AS bmax
+  FROM batches bt LEFT JOIN kept k ON k.batch_id = bt.batch_id GROUP BY bt.batch_id),
+running AS (
+  SELECT batch_id, max(bmax) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS m
+  FROM per_batch),
+marks AS (SELECT batch_id, lag(m, 2) OVER (ORDER BY batch_id) AS m2 FROM running),
+slack AS (
+  SELECT k.*, {_BUCKET_MINUTE.format(c='k.end_timestamp')} + INTERVAL 60 SECOND AS w_end, mk.m2
+  FROM kept k JOIN marks mk ON mk.batch_id = k.batch_id)
+"""
+
+# Kept, late, emitted and open rows of the report stream for several delays.
+LATE_LOSS = _KEPT_WITH_SLACK + """,
+delays AS (SELECT unnest([10, 60, 300, 1800, 7200]) AS d),
+marked AS (
+  SELECT d, (m2 IS NOT NULL AND w_end <= m2 - to_seconds(d)) AS late,
+         w_end <= (SELECT max(end_timestamp) FROM kept) - to_seconds(d) AS closed
+  FROM slack, delays)
+SELECT CAST(d AS INTEGER) AS delay_s, count(*) AS kept_rows,
+       count(*) FILTER (WHERE late) AS late_rows,
+       count(*) FILTER (WHERE NOT late AND closed) AS emitted_rows,
+       count(*) FILTER (WHERE NOT late AND NOT closed) AS open_rows,
+       count(*) FILTER (WHERE late) / count(*) AS late_share
+FROM marked GROUP BY d
+"""
+
+# Per micro-batch: records, new dedup keys, repeats and keys held.
+KEY_GROWTH = DECODED + f""",
+ranked AS (
+  SELECT *, {_BUCKET_MINUTE.format(c='kafka_time')} AS batch_start,
+         row_number() OVER (PARTITION BY view_id ORDER BY kafka_time, kafka_partition, kafka_offset) AS rn
+  FROM decoded),
+per AS (
+  SELECT batch_start, count(*) AS records, count(*) FILTER (WHERE rn = 1) AS new_keys FROM ranked GROUP BY ALL)
+SELECT batch_start, records, new_keys, records - new_keys AS repeats,
+       sum(new_keys) OVER (ORDER BY batch_start) AS keys_held
+FROM per
+"""
+
+# Arrival delay per minute of arrival, with the lower median.
+ARRIVAL_DELAYS = DECODED + f""",
+delays AS (
+  SELECT {_BUCKET_MINUTE.format(c='kafka_time')} AS minute_start,
+         (epoch_us(kafka_time) - epoch_us(end_timestamp)) / 1e6 AS delay
+  FROM decoded WHERE end_timestamp IS NOT NULL)
+SELECT minute_start, count(*) AS n, min(delay) AS min_delay, max(delay) AS max_delay, avg(delay) AS mean_delay,
+       quantile_disc(delay, 0.5) AS median_delay, count(*) FILTER (WHERE delay > 70) AS over_70s
+FROM delays GROUP BY ALL
+"""

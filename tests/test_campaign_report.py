@@ -105,6 +105,9 @@ ORACLES = [
     (quality.invalid_view_ids, osql.VIEW_ID_DEFECTS),
     (quality.duplicate_delivery_summary, osql.DELIVERY_REPEATS),
     (quality.conflicting_view_copies, osql.CONFLICTING_COPIES),
+    (lateness.late_loss_by_delay, osql.LATE_LOSS),
+    (lateness.dedup_key_growth, osql.KEY_GROWTH),
+    (traffic.arrival_delay_profile, osql.ARRIVAL_DELAYS),
 ]
 
 
