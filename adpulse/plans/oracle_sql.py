@@ -422,3 +422,119 @@ SELECT minute_start, count(*) AS n, min(delay) AS min_delay, max(delay) AS max_d
        quantile_disc(delay, 0.5) AS median_delay, count(*) FILTER (WHERE delay > 70) AS over_70s
 FROM delays GROUP BY ALL
 """
+
+# Kept rows the report stream drops as late, with their batch and watermark.
+LATE_ROWS = _KEPT_WITH_SLACK + """
+SELECT s.kafka_partition, s.kafka_offset, s.view_id, s.campaign_id, s.end_timestamp,
+       s.w_end - INTERVAL 60 SECOND AS window_start, bt.b AS batch_start, s.m2 - INTERVAL 10 SECOND AS watermark
+FROM slack s JOIN batches bt ON bt.batch_id = s.batch_id
+WHERE s.m2 IS NOT NULL AND s.w_end <= s.m2 - INTERVAL 10 SECOND
+"""
+
+# Per campaign one-minute windows the metrics stream writes by the end.
+STREAMED_MINUTE_METRICS = _KEPT_WITH_SLACK + f""",
+accepted AS (
+  SELECT *, {_DURATION} AS dur FROM slack
+  WHERE (m2 IS NULL OR w_end > m2 - INTERVAL 10 SECOND)
+    AND w_end <= (SELECT max(end_timestamp) FROM kept) - INTERVAL 10 SECOND)
+SELECT campaign_id, w_end - INTERVAL 60 SECOND AS window_start, w_end AS window_end,
+       CAST({_ROUNDED_MEAN} AS DOUBLE) AS avg_duration, count(view_id) AS total_count
+FROM accepted GROUP BY ALL
+"""
+
+# One network's minute report rows for 09:00-09:59, the network being the
+# smallest one listing campaign 70.
+NETWORK_HOUR_SLICE = CAMPAIGN_MINUTE_REPORT.replace(
+    "FROM per_window JOIN campaigns USING (campaign_id)\n",
+    "FROM per_window JOIN campaigns USING (campaign_id)\n"
+    "WHERE network_id = (SELECT min(network_id) FROM campaigns WHERE campaign_id = 70)\n"
+    "  AND strftime(w, '%Y-%m-%d_%H-%M-%S') BETWEEN '2026-03-02_09-00-00' AND '2026-03-02_09-59-00'\n",
+)
+
+
+def _file_ctes() -> str:
+    """The decode chain over landed lines (one row per path and line number)."""
+    text = DECODED.replace(
+        """WITH rec AS (
+  SELECT topic, kafka_partition, kafka_offset, kafka_time,
+         try(decode(msg_value)) AS s
+  FROM view_messages),""",
+        r"""f_rec AS (
+  SELECT file_path, line_number, min(min(file_time)) OVER (PARTITION BY file_path) AS file_time,
+         regexp_replace(any_value(line), '\r$', '') AS s
+  FROM payload_lines GROUP BY file_path, line_number),""",
+    )
+    for name in ("valid", "obj", "typed"):
+        text = text.replace(f"\n{name} AS (", f"\nf_{name} AS (")
+    text = text.replace("  FROM rec),", "  FROM f_rec),").replace("  FROM valid),", "  FROM f_valid),")
+    text = text.replace("  FROM obj),", "  FROM f_obj),").replace("  FROM typed)\n", "  FROM f_typed)\n")
+    text = text.replace("\ndecoded AS (\n  SELECT topic, kafka_partition, kafka_offset, kafka_time,", "\nf_decoded AS (\n  SELECT file_path, line_number, file_time, is_obj,")
+    return text
+
+
+_FILE_CTES = _file_ctes()
+
+# Decodable lines of the landed files (a path listed twice read once).
+FILE_VIEWS = "WITH " + _FILE_CTES.lstrip() + """
+SELECT file_path, line_number, view_id, start_timestamp, end_timestamp, banner_id, campaign_id
+FROM f_decoded WHERE is_obj
+"""
+
+# The minute report over views from both sources, each view counted once.
+COMBINED_MINUTE_REPORT = DECODED + "," + _FILE_CTES + f""",
+arrivals AS (
+  SELECT view_id, start_timestamp, end_timestamp, banner_id, campaign_id, kafka_time AS arrival, 0 AS src,
+         kafka_partition, kafka_offset, NULL::VARCHAR AS file_path, NULL::BIGINT AS line_number
+  FROM decoded
+  UNION ALL
+  SELECT view_id, start_timestamp, end_timestamp, banner_id, campaign_id, file_time, 1,
+         NULL, NULL, file_path, line_number
+  FROM f_decoded WHERE is_obj),
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY view_id
+      ORDER BY arrival, src, kafka_partition, kafka_offset, file_path, line_number) AS rn FROM arrivals)
+  WHERE rn = 1),
+per_window AS (
+  SELECT campaign_id, {_BUCKET_MINUTE.format(c='end_timestamp')} AS w,
+         {_ROUNDED_MEAN} AS avg_duration, count(view_id) AS total_count
+  FROM (SELECT *, {_DURATION} AS dur FROM firsts WHERE end_timestamp IS NOT NULL)
+  GROUP BY ALL)
+SELECT campaign_id, network_id, strftime(w, '%Y-%m-%d_%H-%M-%S') AS minute_timestamp,
+       CAST(avg_duration AS DOUBLE) AS avg_duration, total_count
+FROM per_window JOIN campaigns USING (campaign_id)
+"""
+
+# What the file-fed report stream writes: one micro-batch per landed file
+# in (file_time, file_path) order, then the report stream's rules.
+FILE_STREAMED_REPORT = "WITH " + _FILE_CTES.lstrip() + f""",
+files AS (
+  SELECT file_path, row_number() OVER (ORDER BY min(file_time), file_path) - 1 AS batch_id
+  FROM f_decoded GROUP BY file_path),
+views AS (
+  SELECT * FROM (
+    SELECT d.*, fl.batch_id, row_number() OVER (PARTITION BY view_id
+      ORDER BY d.file_time, d.file_path, d.line_number) AS rn
+    FROM f_decoded d JOIN files fl USING (file_path) WHERE d.is_obj)
+  WHERE rn = 1),
+kept AS (SELECT * FROM views WHERE end_timestamp IS NOT NULL AND campaign_id IS NOT NULL),
+per_batch AS (
+  SELECT fl.batch_id, max(k.end_timestamp) AS bmax
+  FROM files fl LEFT JOIN kept k ON k.batch_id = fl.batch_id GROUP BY fl.batch_id),
+running AS (
+  SELECT batch_id, max(bmax) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS m
+  FROM per_batch),
+marks AS (SELECT batch_id, lag(m, 2) OVER (ORDER BY batch_id) AS m2 FROM running),
+accepted AS (
+  SELECT k.*, {_BUCKET_MINUTE.format(c='k.end_timestamp')} AS w, {_DURATION} AS dur
+  FROM kept k JOIN marks mk ON mk.batch_id = k.batch_id
+  WHERE mk.m2 IS NULL OR {_BUCKET_MINUTE.format(c='k.end_timestamp')} + INTERVAL 60 SECOND > mk.m2 - INTERVAL 10 SECOND),
+per_window AS (
+  SELECT campaign_id, w, {_ROUNDED_MEAN} AS avg_duration, count(view_id) AS total_count
+  FROM accepted
+  WHERE w + INTERVAL 60 SECOND <= (SELECT max(end_timestamp) FROM kept) - INTERVAL 10 SECOND
+  GROUP BY ALL)
+SELECT campaign_id, network_id, strftime(w, '%Y-%m-%d_%H-%M-%S') AS minute_timestamp,
+       CAST(avg_duration AS DOUBLE) AS avg_duration, total_count
+FROM per_window JOIN campaigns USING (campaign_id)
+"""

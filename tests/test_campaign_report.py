@@ -10,7 +10,7 @@ import json
 import pytest
 
 from adpulse.plans import oracle_sql as osql
-from adpulse.plans import lateness, outputs, quality, report, traffic
+from adpulse.plans import combined, lateness, outputs, quality, report, streams, traffic
 from conftest import assert_same_rows, duck, write_tables
 
 DAY = dt.datetime(2024, 1, 1)
@@ -108,6 +108,11 @@ ORACLES = [
     (lateness.late_loss_by_delay, osql.LATE_LOSS),
     (lateness.dedup_key_growth, osql.KEY_GROWTH),
     (traffic.arrival_delay_profile, osql.ARRIVAL_DELAYS),
+    (lateness.late_views_quarantine, osql.LATE_ROWS),
+    (outputs.report_partition_read, osql.NETWORK_HOUR_SLICE),
+    (combined.combined_source_report, osql.COMBINED_MINUTE_REPORT),
+    (streams.payload_file_ingest, osql.FILE_VIEWS),
+    (streams.file_stream_campaign_report, osql.FILE_STREAMED_REPORT),
 ]
 
 
