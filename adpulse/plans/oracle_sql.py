@@ -538,3 +538,43 @@ SELECT campaign_id, network_id, strftime(w, '%Y-%m-%d_%H-%M-%S') AS minute_times
        CAST(avg_duration AS DOUBLE) AS avg_duration, total_count
 FROM per_window JOIN campaigns USING (campaign_id)
 """
+
+# Every broker record as a typed row with its coordinates and broker time.
+TYPED_RECORDS = DECODED + """
+SELECT topic, kafka_partition, kafka_offset, kafka_time, view_id, start_timestamp, end_timestamp, banner_id, campaign_id
+FROM decoded
+"""
+
+# The campaign dimension as stored.
+CAMPAIGN_ROWS = "SELECT network_id, campaign_id, campaign_name FROM campaigns"
+
+_HOUR = "minute_timestamp BETWEEN '2026-03-02_09-00-00' AND '2026-03-02_09-59-00'"
+
+# The streamed report outside 09:00-09:59 plus the batch report inside it.
+BACKFILLED_REPORT = (
+    f"SELECT * FROM ({STREAMED_MINUTE_REPORT}) WHERE NOT ({_HOUR})\n"
+    f"UNION ALL\nSELECT * FROM ({CAMPAIGN_MINUTE_REPORT}) WHERE {_HOUR}\n"
+)
+
+# Batch against streamed report, window by window.
+STREAM_BATCH_GAPS = f"""
+WITH b AS (SELECT DISTINCT * FROM ({CAMPAIGN_MINUTE_REPORT})),
+s AS (SELECT DISTINCT * FROM ({STREAMED_MINUTE_REPORT}))
+SELECT b.campaign_id, b.network_id, b.minute_timestamp, b.total_count AS batch_count,
+       coalesce(s.total_count, 0) AS stream_count,
+       greatest(b.total_count - coalesce(s.total_count, 0), 0) AS lost,
+       b.avg_duration AS batch_avg, s.avg_duration AS stream_avg
+FROM b LEFT JOIN s ON b.campaign_id = s.campaign_id AND b.network_id IS NOT DISTINCT FROM s.network_id
+                   AND b.minute_timestamp = s.minute_timestamp
+"""
+
+# Streamed report windows written more often than the dimension lists them.
+OVERWRITTEN_WINDOWS = f"""
+WITH w AS (
+  SELECT campaign_id, network_id, minute_timestamp, count(*) AS rows_written
+  FROM ({STREAMED_MINUTE_REPORT}) GROUP BY ALL),
+e AS (SELECT campaign_id, network_id, count(*) AS rows_expected FROM campaigns GROUP BY ALL)
+SELECT w.campaign_id, w.network_id, w.minute_timestamp, w.rows_written, coalesce(e.rows_expected, 0) AS rows_expected
+FROM w LEFT JOIN e ON w.campaign_id IS NOT DISTINCT FROM e.campaign_id AND w.network_id IS NOT DISTINCT FROM e.network_id
+WHERE w.rows_written > coalesce(e.rows_expected, 0)
+"""

@@ -69,13 +69,16 @@ def stage_buckets(
     staged = rows.withColumn("_bucket", bucket).withColumn("_order", order)
     listing = staged.groupBy("_bucket").agg(F.min("_order").alias("_order")).orderBy("_order", "_bucket")
     buckets = [r["_bucket"] for r in listing.toLocalIterator()]
-    width = max(1, len(buckets))
+    # All rows of a bucket hash to one task, so each bucket gets one file
+    # whatever the width; the width only sets write parallelism.
+    parallel = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    width = max(1, min(len(buckets), parallel))
     spread = staged.drop("_order").repartition(width, "_bucket")
     if sort_by:
         spread = spread.sortWithinPartitions("_bucket", *sort_by).drop(*sort_by)
     if fmt == "text":
         spread = spread.select("value", "_bucket")
-    out = spread.write.partitionBy("_bucket")
+    out = spread.write.option("maxRecordsPerFile", 0).partitionBy("_bucket")
     if fmt == "text":
         out.text(stage)
     else:
