@@ -578,3 +578,58 @@ SELECT w.campaign_id, w.network_id, w.minute_timestamp, w.rows_written, coalesce
 FROM w LEFT JOIN e ON w.campaign_id IS NOT DISTINCT FROM e.campaign_id AND w.network_id IS NOT DISTINCT FROM e.network_id
 WHERE w.rows_written > coalesce(e.rows_expected, 0)
 """
+
+# Campaign report over five-minute windows sliding every minute.
+SLIDING_REPORT = UNIQUE_VIEWS + f""",
+placed AS (
+  SELECT v.*, {_BUCKET_MINUTE.format(c='v.end_timestamp')} - to_minutes(k) AS window_start, {_DURATION} AS dur
+  FROM views v, range(5) r(k) WHERE v.end_timestamp IS NOT NULL),
+per_window AS (
+  SELECT campaign_id, window_start, {_ROUNDED_MEAN} AS avg_duration, count(view_id) AS total_count
+  FROM placed GROUP BY ALL)
+SELECT campaign_id, network_id, window_start, window_start + INTERVAL 5 MINUTE AS window_end,
+       CAST(avg_duration AS DOUBLE) AS avg_duration, total_count
+FROM per_window JOIN campaigns USING (campaign_id)
+"""
+
+# Hourly views and mean duration per campaign, per network and overall.
+HOURLY_ROLLUP = UNIQUE_VIEWS + f""",
+joined AS (
+  SELECT v.*, c.network_id, {_BUCKET_HOUR.format(c='v.end_timestamp')} AS hour_start, {_DURATION} AS dur
+  FROM views v JOIN campaigns c ON v.campaign_id = c.campaign_id WHERE v.end_timestamp IS NOT NULL)
+SELECT hour_start,
+       CASE WHEN grouping(campaign_id) = 0 THEN 'campaign' WHEN grouping(network_id) = 0 THEN 'network' ELSE 'all' END AS rollup_level,
+       network_id, campaign_id, CAST({_ROUNDED_MEAN} AS DOUBLE) AS avg_duration, count(view_id) AS total_count
+FROM joined
+GROUP BY GROUPING SETS ((hour_start, network_id, campaign_id), (hour_start, network_id), (hour_start))
+"""
+
+# Each load request with defaults filled, its rejection reason and rounds.
+REQUEST_CHECKS = """
+WITH runs AS (
+  SELECT run_id, n_views,
+         coalesce(thread_count, 5) AS thread_count, coalesce(batch_size, 30) AS batch_size,
+         coalesce(interval_ms, 1000) AS interval_ms, coalesce(max_age_s, 1800) AS max_age_s,
+         coalesce(banner_max, 100000) AS banner_max,
+         coalesce(campaign_ids, [10, 20, 30, 40, 50, 60, 70, 80, 90, 100, 110, 120, 130, 140]) AS ids
+  FROM producer_runs),
+checked AS (
+  SELECT *, CASE
+    WHEN n_views IS NULL OR n_views < 1 THEN 'no_views'
+    WHEN thread_count < 1 THEN 'bad_threads'
+    WHEN batch_size < 1 THEN 'bad_batch'
+    WHEN max_age_s < 1 THEN 'bad_max_age'
+    WHEN banner_max < 1 THEN 'bad_banner_max'
+    WHEN len(ids) < 1 THEN 'no_campaigns' END AS reason
+  FROM runs),
+unknown AS (
+  SELECT run_id, count(*) AS n FROM (SELECT run_id, unnest(ids) AS cid FROM runs)
+  WHERE cid IS NULL OR cid NOT IN (SELECT campaign_id FROM campaigns WHERE campaign_id IS NOT NULL)
+  GROUP BY run_id)
+SELECT c.run_id, c.reason IS NULL AS valid, c.reason, CAST(c.thread_count AS INTEGER) AS thread_count,
+       CAST(c.batch_size AS INTEGER) AS batch_size, CAST(c.interval_ms AS INTEGER) AS interval_ms,
+       CAST(c.max_age_s AS INTEGER) AS max_age_s, CAST(c.banner_max AS INTEGER) AS banner_max,
+       CASE WHEN c.reason IS NULL THEN (c.n_views + c.thread_count * c.batch_size - 1) // (c.thread_count * c.batch_size) END AS rounds,
+       coalesce(u.n, 0) AS unknown_campaigns
+FROM checked c LEFT JOIN unknown u USING (run_id)
+"""

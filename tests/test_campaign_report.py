@@ -10,7 +10,7 @@ import json
 import pytest
 
 from adpulse.plans import oracle_sql as osql
-from adpulse.plans import combined, lateness, outputs, quality, report, streams, traffic
+from adpulse.plans import combined, lateness, outputs, quality, report, streams, synthetic, traffic
 from conftest import assert_same_rows, duck, write_tables
 
 DAY = dt.datetime(2024, 1, 1)
@@ -113,6 +113,9 @@ ORACLES = [
     (combined.combined_source_report, osql.COMBINED_MINUTE_REPORT),
     (streams.payload_file_ingest, osql.FILE_VIEWS),
     (streams.file_stream_campaign_report, osql.FILE_STREAMED_REPORT),
+    (report.campaign_report_sliding, osql.SLIDING_REPORT),
+    (report.network_campaign_rollup, osql.HOURLY_ROLLUP),
+    (synthetic.producer_run_validation, osql.REQUEST_CHECKS),
 ]
 
 
