@@ -633,3 +633,29 @@ SELECT c.run_id, c.reason IS NULL AS valid, c.reason, CAST(c.thread_count AS INT
        coalesce(u.n, 0) AS unknown_campaigns
 FROM checked c LEFT JOIN unknown u USING (run_id)
 """
+
+# Per micro-batch of the report stream: rows in and kept, event-time max,
+# watermark, late rows and windows closed.
+BATCH_PROGRESS = _KEPT_WITH_SLACK + f""",
+rows_in AS (
+  SELECT bt.batch_id, count(*) AS rows_in FROM decoded d
+  JOIN batches bt ON {_BUCKET_MINUTE.format(c='d.kafka_time')} = bt.b GROUP BY bt.batch_id),
+per AS (
+  SELECT batch_id, count(*) AS rows_kept,
+         count(*) FILTER (WHERE m2 IS NOT NULL AND w_end <= m2 - INTERVAL 10 SECOND) AS rows_late
+  FROM slack GROUP BY batch_id),
+wm AS (
+  SELECT r.batch_id, r.m, lag(r.m) OVER (ORDER BY r.batch_id) - INTERVAL 10 SECOND AS watermark
+  FROM running r),
+wm2 AS (SELECT *, lag(watermark) OVER (ORDER BY batch_id) AS prev_watermark FROM wm),
+groups AS (
+  SELECT DISTINCT campaign_id, w_end FROM slack WHERE NOT (m2 IS NOT NULL AND w_end <= m2 - INTERVAL 10 SECOND)),
+closed AS (
+  SELECT w.batch_id, count(*) AS windows_closed FROM wm2 w JOIN groups g
+    ON w.watermark IS NOT NULL AND g.w_end <= w.watermark AND (w.prev_watermark IS NULL OR g.w_end > w.prev_watermark)
+  GROUP BY w.batch_id)
+SELECT bt.b AS batch_start, coalesce(i.rows_in, 0) AS rows_in, coalesce(p.rows_kept, 0) AS rows_kept,
+       w.m AS max_end, w.watermark, coalesce(p.rows_late, 0) AS rows_late, coalesce(c.windows_closed, 0) AS windows_closed
+FROM batches bt JOIN wm2 w USING (batch_id)
+LEFT JOIN rows_in i USING (batch_id) LEFT JOIN per p USING (batch_id) LEFT JOIN closed c USING (batch_id)
+"""
