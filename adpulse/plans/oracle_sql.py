@@ -659,3 +659,23 @@ SELECT bt.b AS batch_start, coalesce(i.rows_in, 0) AS rows_in, coalesce(p.rows_k
 FROM batches bt JOIN wm2 w USING (batch_id)
 LEFT JOIN rows_in i USING (batch_id) LEFT JOIN per p USING (batch_id) LEFT JOIN closed c USING (batch_id)
 """
+
+# Minutes where a campaign's views exceed its previous half hour's mean by 3 SD.
+SPIKE_MINUTES = UNIQUE_VIEWS + f""",
+counts AS (
+  SELECT campaign_id, {_BUCKET_MINUTE.format(c='end_timestamp')} AS m, count(*) AS views
+  FROM views WHERE end_timestamp IS NOT NULL AND view_id IS NOT NULL AND campaign_id IS NOT NULL GROUP BY ALL),
+spans AS (SELECT campaign_id, min(m) AS lo, max(m) AS hi FROM counts GROUP BY ALL),
+grid AS (SELECT campaign_id, unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS m FROM spans),
+dense AS (
+  SELECT g.campaign_id, g.m, coalesce(c.views, 0) AS views
+  FROM grid g LEFT JOIN counts c ON c.campaign_id = g.campaign_id AND c.m = g.m),
+scored AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY campaign_id ORDER BY m) AS pos,
+    avg(views) OVER (PARTITION BY campaign_id ORDER BY m ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS baseline_mean,
+    stddev_pop(views) OVER (PARTITION BY campaign_id ORDER BY m ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS baseline_sd
+  FROM dense)
+SELECT campaign_id, m AS minute_start, views, baseline_mean, baseline_sd
+FROM scored WHERE pos > 30 AND views >= 10 AND views > baseline_mean + 3 * baseline_sd
+"""

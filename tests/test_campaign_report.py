@@ -117,6 +117,7 @@ ORACLES = [
     (report.network_campaign_rollup, osql.HOURLY_ROLLUP),
     (synthetic.producer_run_validation, osql.REQUEST_CHECKS),
     (lateness.watermark_progress, osql.BATCH_PROGRESS),
+    (traffic.traffic_spike_minutes, osql.SPIKE_MINUTES),
 ]
 
 
