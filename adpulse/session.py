@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -19,25 +19,20 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and intermediate tables.
+    """The folder for checkpoints and intermediate tables that all machines see.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    (a local session, as in tests) a fresh temporary folder is created and
-    registered as the checkpoint folder.
+    This is ``spark.checkpoint.dir``, or the folder set with
+    ``SparkContext.setCheckpointDir``.  Only a local session may leave both
+    unset: it then gets a fresh temporary folder.  On a cluster that would be
+    one machine's own disk, so it is an error there.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not current:
-        try:
-            current = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            current = None
-    if not current:
-        current = tempfile.mkdtemp(prefix="adpulse-")
-        spark.conf.set("spark.checkpoint.dir", current)
-        try:
-            spark.sparkContext.setCheckpointDir(current)
-        except Exception:
-            pass
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="adpulse-"))
+        current = context.getCheckpointDir()
     return current.rstrip("/")
 
 
@@ -46,6 +41,14 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back, which cuts its lineage."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def session_conf(spark: SparkSession, settings: dict):
     """Apply SQL settings for the duration of a block, then restore them."""
