@@ -1,38 +1,17 @@
-"""Joining facts to the small campaign dimension."""
+"""Joining facts to the campaign dimension and other lookup tables."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension that is shipped to every task; beyond it the join shuffles.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
-
-def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
-def attach_dimension(
-    facts: DataFrame,
-    dim: DataFrame,
-    on: str | Sequence[str] = "campaign_id",
-    how: str = "inner",
-    *,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    broadcast: bool | None = None,
-) -> DataFrame:
+def attach_dimension(facts: DataFrame, dim: DataFrame, on: str | Sequence[str] = "campaign_id", how: str = "inner") -> DataFrame:
     """Equi-join ``facts`` to ``dim``; each matching dimension row yields one output row.
 
-    The dimension is broadcast only after a bounded row count proves it small
-    (or when the caller says so with ``broadcast=True``).  Otherwise the join is
-    a shuffle join, where adaptive execution splits a skewed key.  Null keys
-    never match.
+    Spark broadcasts the dimension if its size in bytes is below the session's
+    threshold, at planning or once it is known at run time; otherwise the join
+    shuffles and adaptive execution splits a skewed key.  Null keys never match.
     """
-    if broadcast is None:
-        broadcast = fits_broadcast(dim, max_broadcast_rows)
-    right = F.broadcast(dim) if broadcast else dim
-    return facts.join(right, on=on, how=how)
+    return facts.join(dim, on=on, how=how)

@@ -67,8 +67,8 @@ def _minutes(lo: dt.datetime, hi: dt.datetime):
 def campaign_traffic_forecast(
     spark: SparkSession,
     folder: str,
-    train_start: dt.datetime = dt.datetime(2026, 3, 2, 8, 0),
-    train_end: dt.datetime = dt.datetime(2026, 3, 2, 11, 0),
+    train_start: dt.datetime = dt.datetime(2026, 3, 2, 8, 0, tzinfo=dt.timezone.utc),
+    train_end: dt.datetime = dt.datetime(2026, 3, 2, 11, 0, tzinfo=dt.timezone.utc),
     horizon_minutes: int = 30,
     level_minutes: int = 60,
 ) -> DataFrame:

@@ -133,8 +133,9 @@ def watermark_progress(spark: SparkSession, folder: str, delay_s: int = 10) -> D
             F.col("watermark").alias("t"), F.lit(1).alias("kind"), "batch_id", F.lit(0).cast("long").alias("groups")
         )
     )
-    ahead = Window.orderBy("t", "kind", "batch_id").rowsBetween(0, Window.unboundedFollowing)
-    timeline = timeline.withColumn("closing_batch", F.first("batch_id", ignorenulls=True).over(ahead))
+    # Read backwards, the next batch is the last one seen: a running frame, linear in the timeline.
+    backwards = Window.orderBy(F.desc("t"), F.desc("kind"), F.desc("batch_id")).rowsBetween(Window.unboundedPreceding, 0)
+    timeline = timeline.withColumn("closing_batch", F.last("batch_id", ignorenulls=True).over(backwards))
     closed = (
         timeline.where((F.col("kind") == 0) & F.col("closing_batch").isNotNull())
         .groupBy(F.col("closing_batch").alias("batch_id"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.payload import readable_text
-from adpulse.operators.enrich import attach_dimension, fits_broadcast
+from adpulse.operators.enrich import attach_dimension
 from adpulse.plans.report import campaign_report_batch, encode_view
 from adpulse.plans.streams import continuous_report_folder, restarted_report_folder
 from adpulse.plans.views import campaigns, complete, unique_views
@@ -138,7 +138,7 @@ def stream_batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         b["minute_timestamp"],
         b["total_count"].alias("batch_count"),
         stream_count.alias("stream_count"),
-        F.greatest(b["total_count"] - stream_count, F.lit(0)).alias("lost"),
+        (b["total_count"] - stream_count).alias("lost"),
         b["avg_duration"].alias("batch_avg"),
         s["avg_duration"].alias("stream_avg"),
     )
@@ -148,17 +148,16 @@ def campaign_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension written as one CSV with a header, read back with inferred types."""
     out = new_work_dir(spark, "campaigns-csv")
     write_campaign_csv(campaigns(spark, folder), out)
-    loaded = read_campaign_csv(spark, out).select(
+    return read_campaign_csv(spark, out).select(
         F.col("network_id").cast("int"), F.col("campaign_id").cast("int"), F.col("campaign_name").cast("string")
     )
-    return F.broadcast(loaded) if fits_broadcast(loaded) else loaded
 
 
 def topic_offset_range_read(
     spark: SparkSession,
     folder: str,
-    start: dt.datetime = dt.datetime(2026, 3, 2, 10, 0),
-    end: dt.datetime = dt.datetime(2026, 3, 2, 11, 0),
+    start: dt.datetime = dt.datetime(2026, 3, 2, 10, 0, tzinfo=dt.timezone.utc),
+    end: dt.datetime = dt.datetime(2026, 3, 2, 11, 0, tzinfo=dt.timezone.utc),
 ) -> DataFrame:
     """Records between per-partition start and end offsets, as a batch.
 

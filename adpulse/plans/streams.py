@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpulse.operators.enrich import attach_dimension, fits_broadcast
+from adpulse.operators.enrich import attach_dimension
 from adpulse.functions.timecols import label
 from adpulse.schemas import REPORT_COLUMNS
 from adpulse.session import new_work_dir, session_conf, use_utc
@@ -198,10 +198,7 @@ class LandedFiles:
                 F.regexp_extract(F.col("_metadata.file_name"), r"^bucket-(\d+)-", 1).cast("long").alias("file_index"),
             )
         )
-        mapping = self.files.select("file_index", "file_path")
-        if fits_broadcast(mapping):
-            mapping = F.broadcast(mapping)
-        return landed_file_lines(texts.join(mapping, "file_index"))
+        return landed_file_lines(attach_dimension(texts, self.files.select("file_index", "file_path"), "file_index"))
 
 
 def _landed_files(spark: SparkSession, folder: str, job: str) -> tuple[str, LandedFiles]:
@@ -241,9 +238,7 @@ def file_stream_campaign_report(spark: SparkSession, folder: str) -> DataFrame:
     )
     metrics = windowed_metrics_stream(firsts)
     dim = spark.read.parquet(f"{folder.rstrip('/')}/campaigns.parquet").select("campaign_id", "network_id")
-    if fits_broadcast(dim):
-        dim = F.broadcast(dim)
-    report = metrics.join(dim, "campaign_id").select(
+    report = attach_dimension(metrics, dim).select(
         "campaign_id", "network_id", label("window_start").alias("minute_timestamp"), "avg_duration", "total_count"
     )
     output = f"{work}/output"

@@ -67,36 +67,25 @@ def campaign_cumulative_views(spark: SparkSession, folder: str) -> DataFrame:
     return per_minute.withColumn("cumulative_views", F.sum("views").over(w))
 
 
-def minute_counts_dense(views: DataFrame) -> DataFrame:
-    """Views per campaign and minute from its first to its last minute, gaps as 0."""
-    per_minute = views.groupBy("campaign_id", bucket_start("end_timestamp", MINUTE).alias("minute_start")).agg(
-        F.count(F.lit(1)).alias("views")
-    )
-    spans = per_minute.groupBy("campaign_id").agg(F.min("minute_start").alias("lo"), F.max("minute_start").alias("hi"))
-    grid = spans.select(
-        "campaign_id",
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute_start"),
-    )
-    return grid.join(per_minute, ["campaign_id", "minute_start"], "left").fillna(0, ["views"])
-
-
 def traffic_spike_minutes(
     spark: SparkSession, folder: str, lookback: int = 30, min_views: int = 10, sigmas: float = 3.0
 ) -> DataFrame:
     """Minutes where a campaign's views exceed its previous half hour's mean by 3 SD."""
     views = complete(unique_views(spark, folder), "end_timestamp", "view_id", "campaign_id")
-    dense = minute_counts_dense(views)
-    w = Window.partitionBy("campaign_id").orderBy("minute_start")
-    back = w.rowsBetween(-lookback, -1)
-    scored = (
-        dense.withColumn("_pos", F.row_number().over(w))
-        .withColumn("baseline_mean", F.avg(F.col("views").cast("double")).over(back))
-        .withColumn("baseline_sd", F.stddev_pop(F.col("views").cast("double")).over(back))
-    )
-    spikes = scored.where(
-        (F.col("_pos") > lookback)
-        & (F.col("views") >= min_views)
-        & (F.col("views") > F.col("baseline_mean") + sigmas * F.col("baseline_sd"))
+    per_minute = views.groupBy("campaign_id", bucket_start("end_timestamp", MINUTE).alias("minute_start")).agg(
+        F.count(F.lit(1)).alias("views")
+    )
+    # Minutes without views add nothing to the sums, so they need no rows.
+    w = Window.partitionBy("campaign_id").orderBy(F.unix_seconds("minute_start"))
+    back = w.rangeBetween(-lookback * MINUTE, -MINUTE)
+    total = F.coalesce(F.sum("views").over(back), F.lit(0))
+    squares = F.coalesce(F.sum(F.col("views") * F.col("views")).over(back), F.lit(0))
+    spikes = (
+        per_minute.withColumn("_first", F.min("minute_start").over(Window.partitionBy("campaign_id")))
+        .withColumn("baseline_mean", total / lookback)
+        .withColumn("baseline_sd", F.sqrt(lookback * squares - total * total) / lookback)
+        .where(F.unix_seconds("minute_start") - F.unix_seconds("_first") >= lookback * MINUTE)
+        .where((F.col("views") >= min_views) & (F.col("views") > F.col("baseline_mean") + sigmas * F.col("baseline_sd")))
     )
     return spikes.select("campaign_id", "minute_start", "views", "baseline_mean", "baseline_sd")
 

@@ -7,21 +7,21 @@ in two steps:
 
 1. inside each micro-batch, rows are hash-partitioned on the key and one
    vectorized pass per partition keeps the earliest row of each key by the
-   arrival order (pandas over Arrow batches, one call per partition, not
-   per key);
+   arrival order (Arrow batches, one call per partition, not per key);
+   times stay 64-bit microseconds, so a far-future one passes through;
 2. the built-in stateful ``dropDuplicates`` then drops keys seen in earlier
    batches.  After step 1 a key occurs at most once per batch, so the row it
    keeps is the first arrival.
 
-Null keys share one group in both steps.  Step 1 holds one partition of one
-micro-batch in memory, which the source's per-trigger limit bounds.
+Null keys share one group in both steps.  Step 1 holds one row for each distinct
+key of its partition, however often a key repeats.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from adpulse.schemas import ARRIVAL_ORDER
@@ -29,12 +29,14 @@ from adpulse.schemas import ARRIVAL_ORDER
 
 def _earliest_per_key(key: str, order: list[str]):
     def pick(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        rows = rows.sort_values(order, kind="mergesort")
-        yield rows.drop_duplicates(subset=[key], keep="first")
+        best = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if best is None else pa.concat_tables([best, rows])
+            rows = rows.sort_by([(column, "ascending") for column in order])
+            best = rows.filter(pa.array(~rows[key].to_pandas().duplicated()))
+        if best is not None:
+            yield from best.combine_chunks().to_batches()
 
     return pick
 
@@ -45,7 +47,7 @@ def earliest_in_batch(
     """Keep the earliest row of each key within each micro-batch (stateless)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, key).mapInPandas(_earliest_per_key(key, list(order)), df.schema)
+    return df.repartition(n, key).mapInArrow(_earliest_per_key(key, list(order)), df.schema)
 
 
 def first_arrival_stream(

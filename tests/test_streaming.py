@@ -152,3 +152,23 @@ def test_window_metrics_stream(spark, replay_folder):
         (10, DAY + minute, DAY + 2 * minute, 1.0, 2),
         (10, DAY + 3 * minute, DAY + 4 * minute, 1.0, 1),
     ]
+
+
+def test_stream_survives_end_times_sent_in_milliseconds(spark, tmp_path):
+    """Made-up records: seconds are expected, so 1772442000000 decodes to the year 58136."""
+    from adpulse.sources.broker import read_broker_records
+    from adpulse.streaming.dedup import first_arrival_stream
+    from adpulse.sources.broker import decode_records
+
+    payload = '{"view_id": "v%d", "end_timestamp": %d, "campaign_id": 10}'
+    at = dt.datetime(2026, 3, 2, 8, tzinfo=dt.timezone.utc)
+    records = [(0, 2, at, payload % (1, 1772442001)), (0, 1, at, payload % (1, 1772442000000)), (0, 3, at, payload % (2, 1772442002)), (0, 4, at, None)]
+    folder = write_tables(spark, str(tmp_path), records=records)
+    source = read_broker_records(spark, folder)
+    source.write.parquet(f"{folder}/source")
+    stream = spark.readStream.schema(source.schema).parquet(f"{folder}/source")
+    kept = first_arrival_stream(decode_records(stream, keep=["kafka_time", "kafka_partition", "kafka_offset"]))
+    query = kept.writeStream.format("parquet").option("checkpointLocation", f"{folder}/state").trigger(availableNow=True).start(f"{folder}/out")
+    query.awaitTermination()
+    offsets = [r.kafka_offset for r in spark.read.parquet(f"{folder}/out").select("kafka_offset").collect()]
+    assert sorted(offsets) == [1, 3, 4]
