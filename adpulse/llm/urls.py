@@ -62,9 +62,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         .groupBy("host", "path")
         .agg(F.max("verdict").alias("verdict"))
     )
-    deepest = rules.agg(
-        F.max(F.size(F.split("host", r"\."))).alias("labels"), F.max(F.size(F.split("path", "/")) - 1).alias("slashes")
-    )
+    depth = rules.agg(F.max(F.size(F.split("host", r"\."))), F.max(F.size(F.split("path", "/")) - 1)).first()
+    labels, slashes = (F.lit(n or 0) for n in depth)
     named = rules.select(
         expression.alias("rule"), "verdict", F.sha2(expression, 256).alias("digest")
     ).withColumn("short", F.substring("digest", 1, SHORT))
@@ -72,11 +71,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     pages = without(pages, "host", "path", "rule", "verdict")
     urls = pages.where(F.col(url).isNotNull()).select(F.col(url).alias("judged")).distinct()
     found = (
-        urls.crossJoin(F.broadcast(deepest))  # one row: two numbers
-        .select(
+        urls.select(
             "judged",
-            F.explode(_suffixes(url_host(F.col("judged")), F.col("labels"))).alias("host"),
-            _prefixes(url_path(F.col("judged")), F.col("slashes")).alias("paths"),
+            F.explode(_suffixes(url_host(F.col("judged")), labels)).alias("host"),
+            _prefixes(url_path(F.col("judged")), slashes).alias("paths"),
         )
         .select("judged", "host", F.explode("paths").alias("path"))
         .select("judged", F.sha2(expression, 256).alias("full"))
