@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.payload import readable_text
 from adpulse.operators.enrich import attach_dimension
 from adpulse.plans.report import campaign_report_batch, encode_view
-from adpulse.plans.streams import continuous_report_folder, restarted_report_folder
+from adpulse.plans.streams import continuous_report_folder, finished_run, restarted_report_folder
 from adpulse.plans.views import campaigns, complete, unique_views
 from adpulse.schemas import REPORT_COLUMNS
 from adpulse.session import new_work_dir, use_utc
@@ -19,6 +19,7 @@ from adpulse.sinks.parquet import (
     copy_report,
     merge_report,
     overwrite_partitions,
+    read_hour,
     read_report,
     write_partitioned,
 )
@@ -30,39 +31,31 @@ BACKFILL_FROM = "2026-03-02_09-00-00"
 BACKFILL_TO = "2026-03-02_09-59-00"
 SINK_COLUMNS = ["campaign_id", "avg_duration", "total_count", "network_id", "minute_timestamp"]
 
-_written: dict[str, str] = {}
 
+def _write_batch_report(spark: SparkSession, folder: str) -> str:
+    out = new_work_dir(spark, "report-sink")
+    write_partitioned(campaign_report_batch(spark, folder), out)
+    return out
 
-def batch_report_folder(spark: SparkSession, folder: str) -> str:
-    """Folder holding the batch report written as gzip Parquet partitions (once per session)."""
-    if folder not in _written:
-        out = new_work_dir(spark, "report-sink")
-        write_partitioned(campaign_report_batch(spark, folder), out)
-        _written[folder] = out
-    return _written[folder]
+
+def batch_report_folder(spark: SparkSession, folder: str, anew: bool = False) -> str:
+    """Folder holding the batch report written as gzip Parquet partitions."""
+    return finished_run(spark, "batch", folder, _write_batch_report, anew)
 
 
 def partitioned_report_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The batch report written partitioned by network and minute label, read back."""
-    return read_report(spark, batch_report_folder(spark, folder)).select(*SINK_COLUMNS)
+    return read_report(spark, batch_report_folder(spark, folder, anew=True)).select(*SINK_COLUMNS)
 
 
 def report_partition_read(spark: SparkSession, folder: str, campaign_id: int = 70) -> DataFrame:
-    """One network's report rows for 09:00-09:59, reading only the matching folders.
+    """One network's report rows for 09:00-09:59; no other partition folder is listed or read.
 
-    The network is the smallest one listing ``campaign_id``; it is a single
-    value, fetched first so the folder filter is a literal that prunes.
+    The network is the smallest one listing ``campaign_id``.
     """
     use_utc(spark)
-    row = campaigns(spark, folder).where(F.col("campaign_id") == campaign_id).agg(F.min("network_id")).first()
-    network = row[0] if row else None
-    report = read_report(spark, batch_report_folder(spark, folder))
-    if network is None:
-        return report.where(F.lit(False)).select(*REPORT_COLUMNS)
-    chosen = report.where(
-        (F.col("network_id") == network) & F.col("minute_timestamp").between(BACKFILL_FROM, BACKFILL_TO)
-    )
-    return chosen.select(*REPORT_COLUMNS)
+    network = campaigns(spark, folder).where(F.col("campaign_id") == campaign_id).agg(F.min("network_id")).first()[0]
+    return read_hour(spark, batch_report_folder(spark, folder), network, BACKFILL_FROM[:13]).select(*REPORT_COLUMNS)
 
 
 def report_compaction(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,9 @@ through the same streaming code that runs on a live topic.  Runs use
 ``availableNow`` so they end by themselves: after the last input, one no-data
 batch lets the watermark close the remaining windows.
 
-A finished run's output folder is remembered per input folder within the
-process, so jobs that start from "the folder the continuous report wrote"
-reuse it instead of streaming again.
+Jobs that start from "the folder the continuous report wrote" take the last
+finished run of the process if the input files have not changed since, and
+stream again otherwise.
 """
 
 from __future__ import annotations
@@ -22,30 +22,41 @@ from adpulse.operators.enrich import attach_dimension
 from adpulse.functions.timecols import label
 from adpulse.schemas import REPORT_COLUMNS
 from adpulse.session import new_work_dir, session_conf, use_utc
+from adpulse.sinks.files import files_state
 from adpulse.sinks.parquet import read_report
 from adpulse.sources.broker import decode_records, read_broker_records
 from adpulse.sources.tables import read_table
 from adpulse.streaming.dedup import first_arrival_stream
 from adpulse.streaming.ingest import classify_lines, landed_file_lines, start_parquet_append, typed_records
-from adpulse.streaming.replay import minute_stream, stage_buckets, stage_minutes
+from adpulse.streaming.replay import Replay, minute_stream, stage_buckets, stage_minutes
 from adpulse.streaming.report import report_stream, start_report_sink, unique_stream_views, windowed_metrics_stream
 
 AVAILABLE_NOW = {"availableNow": True}
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
-# Stateful operators of a replay keep their state in this many partitions
-# (fixed by the first run on a checkpoint).
-REPLAY_STATE_PARTITIONS = 4
+#: Records of a replay for each state partition; a task remembers the ids of about so many.
+STATE_RECORDS = 500_000
 
-_finished: dict[tuple[str, str], str] = {}
+#: A replay runs hundreds of small micro-batches, and its checkpoint serves that run alone.
+#: This file manager starts no shell commands on local disks, and no checksum files are kept.
+QUICK_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": "org.apache.spark.sql.execution.streaming.checkpointing"
+    ".FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
+#: Finished runs: (job, input folder) -> (state of the input files, output folder).
+_finished: dict[tuple[str, str], tuple[tuple, str]] = {}
 
-def run_to_end(spark: SparkSession, start, *, idle_batches: bool = True) -> None:
-    """Start a query with replay settings and wait until it ends; re-raise its failure."""
-    settings = {
-        "spark.sql.shuffle.partitions": REPLAY_STATE_PARTITIONS,
-        NO_DATA_BATCHES: str(idle_batches).lower(),
-    }
+
+def replay_settings(replay: Replay) -> dict:
+    """Session settings under which to start a query over ``replay``."""
+    return QUICK_CHECKPOINTS | {"spark.sql.shuffle.partitions": 1 + replay.records // STATE_RECORDS}
+
+
+def run_to_end(spark: SparkSession, replay: Replay, start, *, idle_batches: bool = True) -> None:
+    """Start a query over ``replay`` and wait until it ends; re-raise its failure."""
+    settings = replay_settings(replay) | {NO_DATA_BATCHES: str(idle_batches).lower()}
     with session_conf(spark, settings):
         query = start()
         query.awaitTermination()
@@ -73,36 +84,44 @@ def replay_report(spark: SparkSession, folder: str, stop_before: dt.datetime | N
     if stop_before is not None:
         cutoff = int(stop_before.replace(tzinfo=dt.timezone.utc).timestamp() // 60)
         replay.land(spark, until=cutoff)
-        run_to_end(spark, start, idle_batches=False)
+        run_to_end(spark, replay, start, idle_batches=False)
     replay.land(spark)
-    run_to_end(spark, start)
+    run_to_end(spark, replay, start)
+    return output
+
+
+RESTART_AT = dt.datetime(2026, 3, 2, 10, 0)
+
+
+def finished_run(spark: SparkSession, job: str, folder: str, write, anew: bool = False) -> str:
+    """The output folder of ``write(spark, folder)``: a new run's, or the last one's while its input is unchanged."""
+    root = folder.rstrip("/")
+    state = files_state(spark, f"{root}/view_messages.parquet", f"{root}/campaigns.parquet")
+    last_state, output = _finished.get((job, root), (None, ""))
+    if anew or last_state != state:
+        output = write(spark, folder)
+        _finished[job, root] = (state, output)
     return output
 
 
-def continuous_report_folder(spark: SparkSession, folder: str) -> str:
+def continuous_report_folder(spark: SparkSession, folder: str, anew: bool = False) -> str:
     """Output folder of a finished continuous-report run over ``folder``."""
-    key = ("report", folder)
-    if key not in _finished:
-        _finished[key] = replay_report(spark, folder)
-    return _finished[key]
+    return finished_run(spark, "report", folder, replay_report, anew)
 
 
-def restarted_report_folder(spark: SparkSession, folder: str) -> str:
+def restarted_report_folder(spark: SparkSession, folder: str, anew: bool = False) -> str:
     """Output folder of a report run stopped after 09:59 and restarted."""
-    key = ("restart", folder)
-    if key not in _finished:
-        _finished[key] = replay_report(spark, folder, stop_before=dt.datetime(2026, 3, 2, 10, 0))
-    return _finished[key]
+    return finished_run(spark, "restart", folder, lambda s, f: replay_report(s, f, RESTART_AT), anew)
 
 
 def continuous_campaign_report(spark: SparkSession, folder: str) -> DataFrame:
     """The streamed report, one micro-batch per arrival minute, read back."""
-    return read_report(spark, continuous_report_folder(spark, folder)).select(*REPORT_COLUMNS)
+    return read_report(spark, continuous_report_folder(spark, folder, anew=True)).select(*REPORT_COLUMNS)
 
 
 def campaign_report_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The streamed report stopped after 09:59 and restarted on its checkpoint, read back."""
-    return read_report(spark, restarted_report_folder(spark, folder)).select(*REPORT_COLUMNS)
+    return read_report(spark, restarted_report_folder(spark, folder, anew=True)).select(*REPORT_COLUMNS)
 
 
 def _replayed_minutes(spark: SparkSession, folder: str, job: str):
@@ -110,15 +129,15 @@ def _replayed_minutes(spark: SparkSession, folder: str, job: str):
     work = new_work_dir(spark, job)
     replay = stage_minutes(spark, read_broker_records(spark, folder), work)
     replay.land(spark)
-    return work, minute_stream(spark, replay)
+    return work, replay, minute_stream(spark, replay)
 
 
 def stream_deduplicate(spark: SparkSession, folder: str) -> DataFrame:
     """First deliveries of the replayed stream, appended and read back."""
-    work, stream = _replayed_minutes(spark, folder, "dedup")
+    work, replay, stream = _replayed_minutes(spark, folder, "dedup")
     decoded = decode_records(stream, keep=["kafka_time", "kafka_partition", "kafka_offset"])
     firsts = first_arrival_stream(decoded, "view_id")
-    run_to_end(spark, lambda: start_parquet_append(firsts, f"{work}/output", f"{work}/checkpoint", AVAILABLE_NOW))
+    run_to_end(spark, replay, lambda: start_parquet_append(firsts, f"{work}/output", f"{work}/checkpoint", AVAILABLE_NOW))
     return spark.read.parquet(f"{work}/output").select(
         "view_id", "kafka_partition", "kafka_offset", "start_timestamp", "end_timestamp", "banner_id", "campaign_id"
     )
@@ -126,9 +145,9 @@ def stream_deduplicate(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_window_metrics_append(spark: SparkSession, folder: str) -> DataFrame:
     """Per campaign one-minute metrics of the replayed stream, append mode, no join."""
-    work, stream = _replayed_minutes(spark, folder, "metrics")
+    work, replay, stream = _replayed_minutes(spark, folder, "metrics")
     metrics = windowed_metrics_stream(unique_stream_views(stream))
-    run_to_end(spark, lambda: start_parquet_append(metrics, f"{work}/output", f"{work}/checkpoint", AVAILABLE_NOW))
+    run_to_end(spark, replay, lambda: start_parquet_append(metrics, f"{work}/output", f"{work}/checkpoint", AVAILABLE_NOW))
     return spark.read.parquet(f"{work}/output").select(
         "campaign_id", "window_start", "window_end", "avg_duration", "total_count"
     )
@@ -144,19 +163,19 @@ def stream_dedup_within_watermark(
     only moves forward); a copy arriving more than ``delay`` after the first
     is kept again.  The unbounded ``stream_deduplicate`` never forgets.
     """
-    work, stream = _replayed_minutes(spark, folder, "dedup-bounded")
+    work, replay, stream = _replayed_minutes(spark, folder, "dedup-bounded")
     rows = typed_records(stream)
     bounded = rows.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(["view_id"])
-    run_to_end(spark, lambda: start_parquet_append(bounded, f"{work}/output", f"{work}/checkpoint", AVAILABLE_NOW))
+    run_to_end(spark, replay, lambda: start_parquet_append(bounded, f"{work}/output", f"{work}/checkpoint", AVAILABLE_NOW))
     return spark.read.parquet(f"{work}/output")
 
 
 def kafka_view_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every broker record landed as a typed row by a checkpointed stream, read back."""
-    work, stream = _replayed_minutes(spark, folder, "ingest")
+    work, replay, stream = _replayed_minutes(spark, folder, "ingest")
     # Ingest is stateless: let each micro-batch take many files.
     wide = stream.sparkSession.readStream.schema(stream.schema).parquet(f"{work}/source")
-    run_to_end(spark, lambda: start_parquet_append(typed_records(wide), f"{work}/output", f"{work}/checkpoint", AVAILABLE_NOW))
+    run_to_end(spark, replay, lambda: start_parquet_append(typed_records(wide), f"{work}/output", f"{work}/checkpoint", AVAILABLE_NOW))
     return spark.read.parquet(f"{work}/output")
 
 
@@ -219,6 +238,7 @@ def payload_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     classified = classify_lines(landed.stream(spark))
     run_to_end(
         spark,
+        landed.replay,
         lambda: start_parquet_append(classified, f"{work}/output", f"{work}/checkpoint", AVAILABLE_NOW, ("status",)),
     )
     views = spark.read.parquet(f"{work}/output").where(F.col("status") == "view")
@@ -242,5 +262,5 @@ def file_stream_campaign_report(spark: SparkSession, folder: str) -> DataFrame:
         "campaign_id", "network_id", label("window_start").alias("minute_timestamp"), "avg_duration", "total_count"
     )
     output = f"{work}/output"
-    run_to_end(spark, lambda: start_report_sink(report, output, f"{work}/checkpoint", AVAILABLE_NOW))
+    run_to_end(spark, landed.replay, lambda: start_report_sink(report, output, f"{work}/checkpoint", AVAILABLE_NOW))
     return read_report(spark, output).select(*REPORT_COLUMNS)

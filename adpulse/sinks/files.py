@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -27,6 +28,27 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path with wildcards matches anything."""
+    hpath, fs = _fs(spark, pattern)
+    return bool(fs.globStatus(hpath))
+
+
+def files_state(spark: SparkSession, *paths: str) -> tuple:
+    """The number of files under ``paths`` and a checksum of their names, sizes and modification times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    stamp = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count("*"), F.sum(stamp)).first())
+
+
+def replace_file(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy ``src`` over ``dst``, a file this job created."""
+    s, fs = _fs(spark, src)
+    d, to = _fs(spark, dst)
+    copy = spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(fs, s, to, d, False, True, spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def data_files(spark: SparkSession, folder: str) -> list[str]:
     """Data files directly inside ``folder`` (hidden and marker files skipped)."""
     hpath, fs = _fs(spark, folder)

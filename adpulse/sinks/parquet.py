@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adpulse.schemas import REPORT_SCHEMA
 from adpulse.session import shared_dir
-from adpulse.sinks.files import remove_folder
+from adpulse.sinks.files import any_match, remove_folder
 
 PARTITION_COLUMNS = ("network_id", "minute_timestamp")
 
@@ -51,6 +51,14 @@ def partition_folder(root: str, network_id, minute_timestamp: str) -> str:
     return f"{root.rstrip('/')}/network_id={net}/minute_timestamp={minute_timestamp}"
 
 
+def read_hour(spark: SparkSession, path: str, network_id: int | None, hour: str) -> DataFrame:
+    """The report rows of one network and one hour (``yyyy-MM-dd_HH``), from their own folders alone."""
+    folders = partition_folder(path, network_id, f"{hour}-*")
+    if network_id is None or not any_match(spark, folders):
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return spark.read.schema(REPORT_SCHEMA).option("basePath", path).parquet(folders)
+
+
 def copy_report(spark: SparkSession, src: str, dst: str) -> None:
     """Copy a report folder, keeping its partition folders."""
     read_report(spark, src).write.mode("errorifexists").option("compression", "gzip").partitionBy(

@@ -1,57 +1,39 @@
 """First-arrival deduplication for streams.
 
-Spark's streaming ``dropDuplicates`` remembers every key across
-micro-batches but keeps an arbitrary copy when several copies of a key meet
-in one batch.  The report needs the earliest delivery, so deduplication runs
-in two steps:
-
-1. inside each micro-batch, rows are hash-partitioned on the key and one
-   vectorized pass per partition keeps the earliest row of each key by the
-   arrival order (Arrow batches, one call per partition, not per key);
-   times stay 64-bit microseconds, so a far-future one passes through;
-2. the built-in stateful ``dropDuplicates`` then drops keys seen in earlier
-   batches.  After step 1 a key occurs at most once per batch, so the row it
-   keeps is the first arrival.
-
-Null keys share one group in both steps.  Step 1 holds one row for each distinct
-key of its partition, however often a key repeats.
+Spark's streaming ``dropDuplicates`` remembers every key across micro-batches
+and keeps the first copy it meets.  The report needs the earliest delivery, so
+each micro-batch is first spread over tasks by key and sorted there by arrival;
+the deduplication reads it in that order without another shuffle.  The sort
+spills to disk, and times of any size pass through it.
+
+Null keys share one group, which one task reads; limit the records of a
+micro-batch where a topic may send very many of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adpulse.schemas import ARRIVAL_ORDER
+from adpulse.session import session_conf
 
+#: Spark refuses any sort in a stream, since a whole stream cannot be sorted.
+#: Here only the rows of one task within one micro-batch are.
+ALLOW_SORTED_BATCHES = {"spark.sql.streaming.unsupportedOperationCheck": "false"}
 
-def _earliest_per_key(key: str, order: list[str]):
-    def pick(batches):
-        best = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = rows if best is None else pa.concat_tables([best, rows])
-            rows = rows.sort_by([(column, "ascending") for column in order])
-            best = rows.filter(pa.array(~rows[key].to_pandas().duplicated()))
-        if best is not None:
-            yield from best.combine_chunks().to_batches()
 
-    return pick
+def first_arrival_stream(df: DataFrame, key: str = "view_id", order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """Emit each key's earliest row once, across all micro-batches (append mode).
 
+    Start the query with ``start_sorted``.
+    """
+    return df.repartition(key).sortWithinPartitions(*order).dropDuplicates([key])
 
-def earliest_in_batch(
-    df: DataFrame, key: str = "view_id", order: Sequence[str] = ARRIVAL_ORDER, partitions: int | None = None
-) -> DataFrame:
-    """Keep the earliest row of each key within each micro-batch (stateless)."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, key).mapInArrow(_earliest_per_key(key, list(order)), df.schema)
 
-
-def first_arrival_stream(
-    df: DataFrame, key: str = "view_id", order: Sequence[str] = ARRIVAL_ORDER
-) -> DataFrame:
-    """Emit each key's earliest row once, across all micro-batches (append mode)."""
-    return earliest_in_batch(df, key, order).dropDuplicates([key])
+def start_sorted(df: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query over ``df`` that may hold a ``first_arrival_stream``."""
+    with session_conf(df.sparkSession, ALLOW_SORTED_BATCHES):
+        return writer.start()

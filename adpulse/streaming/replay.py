@@ -32,6 +32,7 @@ class Replay:
     buckets: list = field(default_factory=list)  # bucket values, in arrival order
     landed: int = 0
     suffix: str = ".parquet"
+    records: int = 0
 
     def land(self, spark: SparkSession, until=None) -> int:
         """Land the next buckets (all, or those before ``until``); return how many."""
@@ -67,8 +68,9 @@ def stage_buckets(
     """
     stage = f"{work}/stage"
     staged = rows.withColumn("_bucket", bucket).withColumn("_order", order)
-    listing = staged.groupBy("_bucket").agg(F.min("_order").alias("_order")).orderBy("_order", "_bucket")
-    buckets = [r["_bucket"] for r in listing.toLocalIterator()]
+    listing = staged.groupBy("_bucket").agg(F.min("_order").alias("_order"), F.count("*").alias("records"))
+    listed = listing.orderBy("_order", "_bucket").select("_bucket", "records").collect()
+    buckets, records = [r["_bucket"] for r in listed], sum(r["records"] for r in listed)
     # All rows of a bucket hash to one task, so each bucket gets one file
     # whatever the width; the width only sets write parallelism.
     parallel = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -83,7 +85,8 @@ def stage_buckets(
         out.text(stage)
     else:
         out.parquet(stage)
-    return Replay(stage=stage, source=f"{work}/source", buckets=buckets, suffix=".txt" if fmt == "text" else ".parquet")
+    suffix = ".txt" if fmt == "text" else ".parquet"
+    return Replay(stage=stage, source=f"{work}/source", buckets=buckets, suffix=suffix, records=records)
 
 
 def stage_minutes(spark: SparkSession, records: DataFrame, work: str, time_col: str = "kafka_time") -> Replay:

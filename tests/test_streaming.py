@@ -159,6 +159,7 @@ def test_stream_survives_end_times_sent_in_milliseconds(spark, tmp_path):
     from adpulse.sources.broker import read_broker_records
     from adpulse.streaming.dedup import first_arrival_stream
     from adpulse.sources.broker import decode_records
+    from adpulse.streaming.ingest import start_parquet_append
 
     payload = '{"view_id": "v%d", "end_timestamp": %d, "campaign_id": 10}'
     at = dt.datetime(2026, 3, 2, 8, tzinfo=dt.timezone.utc)
@@ -168,7 +169,6 @@ def test_stream_survives_end_times_sent_in_milliseconds(spark, tmp_path):
     source.write.parquet(f"{folder}/source")
     stream = spark.readStream.schema(source.schema).parquet(f"{folder}/source")
     kept = first_arrival_stream(decode_records(stream, keep=["kafka_time", "kafka_partition", "kafka_offset"]))
-    query = kept.writeStream.format("parquet").option("checkpointLocation", f"{folder}/state").trigger(availableNow=True).start(f"{folder}/out")
-    query.awaitTermination()
+    start_parquet_append(kept, f"{folder}/out", f"{folder}/state", {"availableNow": True}).awaitTermination()
     offsets = [r.kafka_offset for r in spark.read.parquet(f"{folder}/out").select("kafka_offset").collect()]
     assert sorted(offsets) == [1, 3, 4]
