@@ -3,8 +3,8 @@
 Decoding follows one rule set everywhere: a payload is UTF-8 JSON; the five
 view fields are matched by exact name; a field that is missing, JSON null or of
 the wrong form is null on its own; a payload that is not one JSON object (or is
-led by a byte-order mark) gives nulls in all five fields.  ``from_json`` with a
-fixed schema does exactly this in the JVM, so no Python runs per row.
+led by a byte-order mark) gives nulls in all five fields.  Of a repeated member
+the last one counts.  All of it runs in the JVM.
 """
 
 from __future__ import annotations
@@ -18,6 +18,26 @@ BYTE_ORDER_MARK = "﻿"
 
 # Timestamps without an offset are UTC, whatever the session zone.
 DECODE_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+_FIELDS_AS_SENT = "struct<" + ", ".join(f"{name}: variant" for name in VIEW_FIELDS) + ">"
+
+# Seconds from the epoch that a timestamp in microseconds can hold.
+MOST_SECONDS = (2**63 - 1) // 1_000_000
+
+# ISO-8601 date and time with an optional fraction and an optional offset.
+_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_DATE_TIME = rf"\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}?"
+
+# One flat JSON object, without escapes, whose view fields all have the right form
+# or are null.  Members are limited so that matching needs little stack.
+_TEXT = r'[^"\\\x00-\x1f]*+"'
+_WHOLE = r"(?:0|[1-9]\d{0,8})"
+_MEMBER = (
+    rf'"(?:view_id": ?"{_TEXT}|(?:start|end)_timestamp": ?"{_DATE_TIME}"|(?:banner|campaign)_id": ?{_WHOLE}'
+    rf'|(?!(?:view|banner|campaign)_id"|(?:start|end)_timestamp"){_TEXT}: ?(?:"{_TEXT}|{_WHOLE})|{_TEXT}: ?null)'
+)
+PLAIN_VIEW = rf"^\{{{_MEMBER}(?:, ?{_MEMBER}){{0,30}}+\}}$"
 
 
 def as_column(c) -> Column:
@@ -34,11 +54,51 @@ def readable_text(value) -> Column:
     return F.make_valid_utf8(as_column(value).cast("string"))
 
 
+def fields_as_sent(text) -> Column:
+    """The view fields of one JSON object as VARIANTs, or null when the text is not exactly one object.
+
+    A JSON parser stops after the first value and would miss text behind it.
+    Inside brackets that text breaks the array or adds an element, unless it
+    starts with ``]``; inside braces a ``]`` breaks the object.
+    """
+    text = as_column(text)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{_FIELDS_AS_SENT}>", STRICT_JSON)
+    member = F.from_json(F.concat(F.lit('{"o":'), text, F.lit("}")), "o struct<view_id: string>", STRICT_JSON)
+    only = F.transform(F.array(listed), lambda objects: F.when(F.size(objects) == 1, objects[0]))[0]
+    return F.when(~text.contains("]") | member["o"].isNotNull(), only)
+
+
 def decode_view(text) -> Column:
-    """Struct of the five typed view fields decoded from JSON text."""
+    """Struct of the five typed view fields decoded from JSON text.
+
+    Nearly all payloads are plain (see ``PLAIN_VIEW``) and take one typed
+    parse; the rest have the JSON type of each field checked.
+    """
     text = as_column(text)
-    return F.when(text.startswith(BYTE_ORDER_MARK), F.lit(None).cast(VIEW_SCHEMA)).otherwise(
-        F.from_json(text, VIEW_SCHEMA, DECODE_OPTIONS)
+    checked = F.transform(F.array(fields_as_sent(text)), _typed_fields)[0]
+    return F.when(text.rlike(PLAIN_VIEW), F.from_json(text, VIEW_SCHEMA, DECODE_OPTIONS)).otherwise(checked)
+
+
+def _typed_fields(sent: Column) -> Column:
+    readers = {"string": _id_text, "timestamp": _time, "int": _integer}
+    return F.struct(*(readers[f.dataType.simpleString()](sent[f.name]).alias(f.name) for f in VIEW_SCHEMA))
+
+
+def _id_text(value: Column) -> Column:
+    return F.when(json_type(value).isin("string", "number"), F.try_variant_get(value, "$", "string"))
+
+
+def _integer(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
+
+
+def _time(value: Column) -> Column:
+    form = F.schema_of_variant(value)
+    text = F.try_variant_get(value, "$", "string")
+    seconds = F.try_variant_get(value, "$", "bigint")
+    zoned = F.when(text.rlike(f"{_ZONE}$"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when((form == "STRING") & text.rlike(f"^{_DATE_TIME}$"), F.try_to_timestamp(zoned)).when(
+        (form == "BIGINT") & seconds.between(-MOST_SECONDS, MOST_SECONDS), F.timestamp_seconds(seconds)
     )
 
 
@@ -46,19 +106,14 @@ def view_columns(struct_col: str = "_view") -> list[Column]:
     return [F.col(f"{struct_col}.{name}").alias(name) for name in VIEW_FIELDS]
 
 
-def parse_variant(text) -> Column:
-    """JSON text as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(as_column(text))
-
-
-def json_object(variant) -> Column:
-    """The top-level members of a JSON value as a map, null unless it is an object."""
-    return F.try_variant_get(as_column(variant), "$", "map<string,variant>")
+def all_members(text) -> Column:
+    """The top-level members of a JSON object as a map of VARIANTs."""
+    return F.from_json(as_column(text), "map<string, variant>", STRICT_JSON)
 
 
 def is_json_object(text) -> Column:
     """True when the text is exactly one JSON object (a leading BOM is not JSON)."""
-    return json_object(parse_variant(text)).isNotNull()
+    return F.coalesce(as_column(text).rlike(PLAIN_VIEW), F.lit(False)) | fields_as_sent(text).isNotNull()
 
 
 def json_type(variant) -> Column:
@@ -77,8 +132,3 @@ def json_type(variant) -> Column:
         .when(schema.startswith("ARRAY"), F.lit("array"))
         .otherwise(F.lit("number"))
     )
-
-
-def member(variant, name: str) -> Column:
-    """One top-level member of a JSON object as a VARIANT (null when absent)."""
-    return F.try_variant_get(as_column(variant), f"$.{name}", "variant")

@@ -6,9 +6,10 @@ All payloads below are made up for the test, including the damaged ones.
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
-from adpulse.functions.payload import decode_view, raw_text
+from adpulse.functions.payload import decode_view, is_json_object, raw_text
 from adpulse.plans.report import encode_view
 
 UTC = dt.timezone.utc
@@ -75,6 +76,57 @@ def test_broken_payloads_give_all_nulls(spark):
         assert set(row.values()) == {None}
 
 
+def _with(field, value):
+    """A payload whose other fields are sound, with ``value`` as JSON text for ``field``."""
+    fields = {
+        "view_id": '"a"',
+        "start_timestamp": "1772445600",
+        "end_timestamp": "1772445600",
+        "banner_id": "5",
+        "campaign_id": "70",
+    } | {field: value}
+    return "{" + ", ".join(f'"{k}": {v}' for k, v in fields.items()) + "}"
+
+
+@pytest.mark.parametrize("field, forms", [
+    ("view_id", {
+        '"x y"': "x y", '"q\\"q"': 'q"q', '""': "", "12": "12", "12345678901234567890": "12345678901234567890",
+        "true": None, '{"a": 1}': None, "[1, 2]": None, "null": None,
+    }),
+    ("end_timestamp", {
+        '"2026-03-02T10:00:00"': ts(2026, 3, 2, 10),
+        '"2026-03-02 10:00:00.5"': ts(2026, 3, 2, 10, 0, 0, 500000),
+        '"2026-03-02T10:00:00Z"': ts(2026, 3, 2, 10),
+        '"2026-03-02T10:00:00.250-05:30"': ts(2026, 3, 2, 15, 30, 0, 250000),
+        "1772445600": ts(2026, 3, 2, 10),
+        '"2026"': None, '"2026-03-02"': None, '"12:30:00"': None, '"2026-03-02T10:00:00 Europe/Paris"': None,
+        '"2026-13-02T10:00:00"': None, '"1772445600"': None, "1772445600.5": None, "9000000000000000000": None,
+        "true": None, "[1772445600]": None, "null": None,
+    }),
+    ("campaign_id", {
+        "0": 0, "-7": -7, "2147483647": 2147483647, "2147483648": None, '"70"': None, "70.0": None, "7e1": None,
+        "true": None, "[70]": None, "null": None,
+    }),
+])
+def test_forms_of_a_field(spark, field, forms):
+    rows = _decode(spark, [_with(field, value) for value in forms])
+    assert {value: row[field] for value, row in zip(forms, rows)} == forms
+    other = "banner_id" if field != "banner_id" else "campaign_id"
+    assert {row[other] for row in rows} == {5}
+
+
+def test_only_a_single_object_counts(spark):
+    sound = _with("view_id", '"a"')
+    alone = [sound, f" {sound}\n", sound.replace("}", ', "tags": ["]", "}"]}'), "{}", '{"view_id": "b", "view_id": "a"}']
+    broken = [f"{sound}{tail}" for tail in (" junk", sound, f", {sound}", "] junk", "} junk", ', "b": 1} junk', ", 0] junk")]
+    broken += [f"[{sound}]", f"\ufeff{sound}", sound.replace('"', "'"), sound.replace("70", "070"), sound[:-1], "5", "null", " ", ""]
+    df = spark.createDataFrame([(t,) for t in alone + broken], "s string")
+    assert [r[0] for r in df.select(is_json_object("s")).collect()] == [True] * len(alone) + [False] * len(broken)
+    rows = _decode(spark, alone + broken)
+    assert [r["view_id"] for r in rows] == ["a", "a", "a", None, "a"] + [None] * len(broken)
+    assert all(set(r.values()) == {None} for r in rows[len(alone):])
+
+
 def test_encode_then_decode_round_trip(spark):
     rows = [("v1", ts(2026, 3, 2, 9, 0, 0, 900000), ts(2026, 3, 2, 9, 1, 1, 100000), 7, 70), ("v2", None, None, None, 10)]
     df = spark.createDataFrame(rows, "view_id string, start_timestamp timestamp, end_timestamp timestamp, banner_id int, campaign_id int")
