@@ -16,9 +16,8 @@ from adpulse.schemas import REPORT_COLUMNS
 from adpulse.session import new_work_dir, use_utc
 from adpulse.sinks.parquet import (
     compact_report,
-    copy_report,
     merge_report,
-    overwrite_partitions,
+    with_replaced_partitions,
     read_hour,
     read_report,
     write_partitioned,
@@ -93,25 +92,22 @@ def report_backfill_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     are overwritten (dynamic partition overwrite), and hour folders the batch
     lacks are removed.
     """
-    target = new_work_dir(spark, "backfill")
-    copy_report(spark, continuous_report_folder(spark, folder), target)
+    streamed = continuous_report_folder(spark, folder)
     batch = _in_hour(campaign_report_batch(spark, folder)).checkpoint(eager=True)
-    existing = _in_hour(read_report(spark, target)).select("network_id", "minute_timestamp").distinct()
+    existing = _in_hour(read_report(spark, streamed)).select("network_id", "minute_timestamp").distinct()
     keep = batch.select("network_id", "minute_timestamp").distinct()
     cond = existing["network_id"].eqNullSafe(keep["network_id"]) & (
         existing["minute_timestamp"] == keep["minute_timestamp"]
     )
     stale = existing.join(keep, cond, "left_anti").checkpoint(eager=True)
-    overwrite_partitions(spark, target, batch, stale)
-    return read_report(spark, target).select(*REPORT_COLUMNS)
+    return read_report(spark, with_replaced_partitions(spark, streamed, batch, stale)).select(*REPORT_COLUMNS)
 
 
 def report_late_correction_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The streamed report after merging in the batch values; equals the batch report."""
-    target = new_work_dir(spark, "merged")
-    copy_report(spark, continuous_report_folder(spark, folder), target)
-    merge_report(spark, target, campaign_report_batch(spark, folder).checkpoint(eager=True))
-    return read_report(spark, target).select(*REPORT_COLUMNS)
+    streamed = continuous_report_folder(spark, folder)
+    merged = merge_report(spark, streamed, campaign_report_batch(spark, folder).checkpoint(eager=True))
+    return read_report(spark, merged).select(*REPORT_COLUMNS)
 
 
 def stream_batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Partitioned Parquet report folders: write, read back, compact, backfill, merge.
 
 Report folders are laid out ``network_id=…/minute_timestamp=…`` with gzip
-Parquet files inside.  The upkeep operations rewrite only the partition
-folders they must, using dynamic partition overwrite.
+Parquet files inside.  The upkeep operations leave the given
+folder alone and return a new one.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.schemas import REPORT_SCHEMA
-from adpulse.session import shared_dir
+from adpulse.session import new_work_dir, shared_dir
 from adpulse.sinks.files import any_match, remove_folder
 
 PARTITION_COLUMNS = ("network_id", "minute_timestamp")
@@ -76,17 +76,20 @@ def compact_report(spark: SparkSession, src: str, dst: str) -> DataFrame:
     return read_report(spark, dst)
 
 
-def overwrite_partitions(
+def with_replaced_partitions(
     spark: SparkSession,
-    path: str,
+    report: str,
     rows: DataFrame,
     stale: DataFrame | None = None,
-) -> None:
-    """Replace the partition folders that ``rows`` touches; leave the rest.
+) -> str:
+    """A copy of the ``report`` folder in which ``rows`` replaces the partition folders it touches.
 
     ``stale`` lists (network_id, minute_timestamp) folders to drop that
-    ``rows`` does not refill.  Uses dynamic partition overwrite.
+    ``rows`` does not refill.  Uses dynamic partition overwrite on the copy;
+    the given folder stays as it is, and the copy's path is returned.
     """
+    path = new_work_dir(spark, "report-copy")
+    copy_report(spark, report, path)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -97,6 +100,7 @@ def overwrite_partitions(
         # A handful of folder names (partitions, not rows) come to the driver.
         for r in stale.select(*PARTITION_COLUMNS).distinct().toLocalIterator():
             remove_folder(spark, partition_folder(path, r["network_id"], r["minute_timestamp"]))
+    return path
 
 
 def changed_partitions(current: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -121,17 +125,16 @@ def _same_partition(left: DataFrame, right: DataFrame):
     )
 
 
-def merge_report(spark: SparkSession, path: str, wanted: DataFrame) -> None:
-    """Upsert ``wanted`` into the report folder on its partitions.
+def merge_report(spark: SparkSession, report: str, wanted: DataFrame) -> str:
+    """Upsert ``wanted`` into a copy of the ``report`` folder; return the copy's path.
 
-    Only folders whose rows change are rewritten; folders that ``wanted`` no
-    longer has are removed.  Afterwards the folder holds exactly ``wanted``.
-    The list of changed folders is checkpointed first, because the folder is
-    both read and overwritten.
+    In the copy, folders whose rows change are replaced and folders that
+    ``wanted`` no longer has are dropped, so it holds exactly ``wanted``.
+    The list of changed folders is used twice and checkpointed for that.
     """
     shared_dir(spark)
-    changed = changed_partitions(read_report(spark, path), wanted).checkpoint(eager=True)
+    changed = changed_partitions(read_report(spark, report), wanted).checkpoint(eager=True)
     refill = wanted.join(changed, _same_partition(wanted, changed), "left_semi")
     present = wanted.select("network_id", "minute_timestamp").distinct()
     stale = changed.join(present, _same_partition(changed, present), "left_anti")
-    overwrite_partitions(spark, path, refill, stale)
+    return with_replaced_partitions(spark, report, refill, stale)

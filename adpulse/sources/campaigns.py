@@ -37,21 +37,20 @@ def read_campaign_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def write_campaign_csv(campaigns: DataFrame, path: str) -> None:
-    """Write the dimension as one CSV file with a header.
+    """Write the dimension as one CSV file with a header, in a new folder.
 
-    Names holding commas, quotes, tabs, line breaks or edge spaces are quoted;
-    nulls become empty fields, and an empty name is written as ``""``.
+    Every field is quoted, so names keep commas, quotes, tabs, line breaks and
+    edge spaces.  Nulls and empty names become empty fields, read back as null.
     """
     (
         campaigns.select(*CAMPAIGN_COLUMNS)
         .coalesce(1)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("quoteAll", False)
+        .write.option("header", True)
+        .option("quoteAll", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", '""')
+        .option("emptyValue", "")
         .option("nullValue", "")
         .option("encoding", "UTF-8")
         .csv(path)

@@ -6,8 +6,11 @@ import os
 from pyspark.sql import functions as F
 
 from adpulse.plans import outputs, report
+from adpulse.schemas import CAMPAIGN_SCHEMA
 from adpulse.session import new_work_dir
 from adpulse.sinks.parquet import compact_report, merge_report, read_report, write_partitioned
+from adpulse.sources.campaigns import write_campaign_csv
+from conftest import write_tables
 
 
 def _plan(df) -> str:
@@ -56,9 +59,21 @@ def test_compaction_and_merge(spark, small):
     dst = new_work_dir(spark, "t-dst")
     compacted = compact_report(spark, src, dst)
     assert compacted.exceptAll(read_report(spark, src)).count() == 0
-    merged = new_work_dir(spark, "t-merge")
+    old = new_work_dir(spark, "t-merge")
     partial = want.where(F.col("minute_timestamp") < "2026-03-02_09-30-00").withColumn("total_count", F.col("total_count") + 1)
-    write_partitioned(partial, merged)
-    merge_report(spark, merged, want.checkpoint())
+    write_partitioned(partial, old)
+    merged = merge_report(spark, old, want.checkpoint())
+    assert read_report(spark, old).count() == partial.count()
     result = read_report(spark, merged).select(*want.columns)
     assert result.exceptAll(want).count() == 0 and want.exceptAll(result).count() == 0
+
+
+def test_campaign_csv_keeps_names(spark, tmp_path):
+    rows = [(1, 10, " pad "), (1, 11, "a,b"), (2, 12, 'q"q'), (2, 13, "t\tt"), (3, None, "é"), (None, 15, None), (3, 16, "")]
+    folder = write_tables(spark, str(tmp_path), campaigns=rows)
+    loaded = {tuple(r) for r in outputs.campaign_dimension_load(spark, folder).collect()}
+    assert loaded == {(network, campaign, name or None) for network, campaign, name in rows}
+    out = str(tmp_path / "csv")
+    write_campaign_csv(spark.createDataFrame(rows[:1], CAMPAIGN_SCHEMA), out)
+    with open(glob.glob(f"{out}/*.csv")[0], encoding="utf-8") as f:
+        assert f.read() == '"network_id","campaign_id","campaign_name"\n"1","10"," pad "\n'
