@@ -1,9 +1,10 @@
 """Licence statements in texts, by ordered signature rules.
 
 A text is reduced to its lower-case words.  Every rule is a regular expression
-over those words with a keyword that any match contains; only rules whose
-keyword occurs are run.  Where detections overlap, one that lies inside another
-of the same or a higher priority is dropped.
+over those words with a keyword that any match contains, or that the text must
+hold for the match to count; only rules whose keyword occurs are run.  Where
+detections overlap, one that lies inside another of the same or a higher
+priority is dropped.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ NAMES = {
     "apache-2.0": (b"apache", rb"apache (?:software )?licen[cs]e(?: (?:version |v)?2(?: 0)?)?"),
     "artistic-2.0": (b"artistic", rb"(?:perl )?artistic licen[cs]e(?: (?:version |v)?2(?: 0)?)?"),
     "beerware": (b"beer", rb"beer ?ware(?: licen[cs]e)?"),
-    "bsd-2-clause": (b"bsd", rb"(?:simplified|freebsd|2 clause|two clause) (?:bsd )?licen[cs]e"),
+    "bsd-2-clause": (b"bsd", rb"(?:(?:simplified|2 clause|two clause) bsd|freebsd(?: bsd)?) licen[cs]e"),
     "bsd-3-clause": (b"bsd", rb"(?:(?:new|modified|revised|3 clause|three clause) bsd|bsd (?:3|three) clause) ?(?:licen[cs]e)?"),
     "bsd-4-clause": (b"bsd", rb"(?:original|old|4 clause|four clause) bsd licen[cs]e"),
     "bsl-1.0": (b"boost", rb"boost software licen[cs]e(?: (?:version |v)?1 0)?"),
@@ -57,7 +58,7 @@ NAMES = {
     "lgpl-2.1": (b"lesser general", rb"(?:gnu )?lesser general public licen[cs]e(?: (?:version |v)?2(?: 1)?)?"),
     "lgpl-3.0": (b"lesser general", rb"(?:gnu )?lesser general public licen[cs]e (?:version |v)?3(?: 0)?"),
     "lppl-1.3": (b"latex project", rb"latex project public licen[cs]e(?: 1 3)?"),
-    "mit": (b"mit", rb"(?:mit|expat|x11) licen[cs]e"),
+    "mit": (b"mit", rb"mit licen[cs]e"),
     "mit-0": (b"mit", rb"mit no attribution(?: licen[cs]e)?"),
     "mpl-1.1": (b"mozilla", rb"mozilla public licen[cs]e (?:version |v)?1 [01]"),
     "mpl-2.0": (b"mozilla", rb"mozilla public licen[cs]e(?: (?:version |v)?2(?: 0)?)?"),
@@ -82,6 +83,16 @@ NAMES = {
     "zpl-2.1": (b"zope", rb"zope public licen[cs]e(?: 2 [01])?"),
 }
 
+#: Further names of these licences, which lack the keyword above: expression, label, keyword.
+OTHER_NAMES = {
+    rb"expat licen[cs]e": ("mit", b"expat"),
+    rb"x11 licen[cs]e": ("mit", b"x11"),
+    rb"(?:2|two) clause licen[cs]e": ("bsd-2-clause", b"clause licen"),
+}
+
+#: Phrases that name a licence only in a text that also holds the keyword.
+NAMES_IN_CONTEXT = {rb"simplified licen[cs]e": ("bsd-2-clause", b"bsd")}
+
 #: Sentences that stand only in one licence's own text.
 CLAUSES = {
     rb"permission is hereby granted free of charge to any person obtaining a copy": ("mit", b"hereby granted"),
@@ -107,10 +118,16 @@ class Signature:
 def signatures() -> list[Signature]:
     """All rules, strongest first: identifiers, licence clauses, grants, links, then bare names."""
     rules = [(label, keyword, clause, 4) for clause, (label, keyword) in CLAUSES.items()]
-    for label, (keyword, name) in NAMES.items():
+    for label in NAMES:
         identifier = re.escape(re.sub(rb"[^0-9a-z]+", b" ", label.encode())).replace(b"\\ ", b" ")
         rules += [
             (label, b"spdx", rb"spdx licen[cs]e identifier " + identifier, 5),
+            (label, b"org licen", rb"(?:opensource|spdx) org licen[cs]es " + identifier, 2),
+        ]
+    names = [(label, keyword, name) for label, (keyword, name) in NAMES.items()]
+    names += [(label, keyword, name) for name, (label, keyword) in (OTHER_NAMES | NAMES_IN_CONTEXT).items()]
+    for label, keyword, name in names:
+        rules += [
             (
                 label,
                 keyword,
@@ -118,7 +135,6 @@ def signatures() -> list[Signature]:
                 rb"(?:terms (?:and conditions )?of )?(?:the )?" + name,
                 3,
             ),
-            (label, b"org licen", rb"(?:opensource|spdx) org licen[cs]es " + identifier, 2),
             (label, keyword, name, 1),
         ]
     return sorted(
