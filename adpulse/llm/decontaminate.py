@@ -4,7 +4,8 @@ A passage of m characters that stands in a document with at most k edits shares
 at least m - q + 1 - kq of its q-grams with it (the q-gram lemma), all on k + 1
 neighbouring diagonals.  Shared q-grams are therefore counted in bands of
 diagonals that overlap by half; a band that reaches the bound is verified by
-aligning the passage within it.
+aligning the passage within it.  A short passage shares too few q-grams for that
+bound; it must stand in the document word for word.
 """
 
 from __future__ import annotations
@@ -22,13 +23,16 @@ from adpulse.llm.rows import whole_row, without
 GRAM = 12
 #: Allowed edits per character of a passage.
 EDIT_RATE = 0.05
-#: Passages with fewer characters are too common in ordinary text to prove a leak.
-LEAST_LENGTH = 40
+#: Passages with fewer characters may not be edited, and begin and end with whole words.
+EDITED_LENGTH = 40
 #: Characters of benchmark text that one index, sent to every task, may hold.
 BLOCK_LENGTH = 4_000_000
 #: Bytes of documents that a task looks up at once.
 PIECE = 1 << 20
 TABLE_BITS = 22
+#: Base of the checksums of short passages, and its inverse modulo 2^64.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
 LETTERS_ONLY = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 
@@ -50,6 +54,13 @@ def grams(text: np.ndarray) -> np.ndarray:
     return eights[: 8 - GRAM] * np.uint64(0x9E3779B97F4A7C15) ^ eights[GRAM - 8 :] * np.uint64(0xC2B2AE3D27D4EB4F)
 
 
+def powers(base: int, count: int) -> np.ndarray:
+    """``base`` to the power of 0, 1, 2 and so on, modulo 2^64."""
+    factors = np.full(count, base, np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors)
+
+
 class PassageIndex:
     """The q-grams of a block of passages, with what each passage needs for a match."""
 
@@ -59,7 +70,7 @@ class PassageIndex:
         length = np.array([len(t) for t in self.texts], np.int64)
         self.edits = (length * EDIT_RATE).astype(np.int64)
         self.needed = length - GRAM + 1 - self.edits * GRAM
-        found = [grams(t) for t in self.texts]
+        found = [grams(t if len(t) >= EDITED_LENGTH else t[:0]) for t in self.texts]
         gram = np.concatenate(found)
         order = np.argsort(gram, kind="stable")
         self.gram = gram[order]
@@ -67,6 +78,13 @@ class PassageIndex:
         self.at = np.concatenate([np.arange(len(g)) for g in found])[order]
         self.seen = np.zeros(1 << TABLE_BITS, bool)
         self.seen[self.gram >> np.uint64(64 - TABLE_BITS)] = True
+        self.short: dict[bytes, list[int]] = {}
+        sums: dict[int, set[int]] = {}
+        for i, (_, t) in enumerate(passages):
+            if len(t) < EDITED_LENGTH:
+                self.short.setdefault(t, []).append(i)
+                sums.setdefault(len(t), set()).add(int((self.texts[i] * powers(BASE, len(t))).sum()))
+        self.sums = {length: np.array(sorted(s), np.uint64) for length, s in sums.items()}
 
     def regions(self, text: np.ndarray) -> list[tuple[int, int]]:
         """Pairs (passage, first diagonal of a band) that share enough q-grams."""
@@ -85,6 +103,26 @@ class PassageIndex:
         enough = shared >= self.needed[item]
         return list(zip(item[enough].tolist(), (band * (self.edits[item] + 1))[enough].tolist()))
 
+    def whole_words(self, text: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Pairs (short passage, piece) where the piece, one of those that begin at ``starts``, holds the passage."""
+        if not self.short:
+            return
+        gap = np.concatenate([[True], (text == 32) | (text == 0), [True]])  # gap[i + 1] is for text[i]
+        begins = np.flatnonzero(gap[:-2] & ~gap[1:-1])
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(text * powers(BASE, len(text)))])
+        back = powers(INVERSE, len(text))
+        for length, sums in self.sums.items():
+            begin = begins[begins + length <= len(text)]
+            begin = begin[gap[begin + length + 1]]
+            value = (total[begin + length] - total[begin]) * back[begin]
+            rank = np.minimum(np.searchsorted(sums, value), len(sums) - 1)
+            begin, rank = begin[sums[rank] == value], rank[sums[rank] == value]
+            piece = np.searchsorted(starts, begin, side="right") - 1
+            _, once = np.unique(piece * len(sums) + rank, return_index=True)
+            for at in once.tolist():
+                for item in self.short.get(text[begin[at] : begin[at] + length].tobytes(), ()):
+                    yield item, int(piece[at])
+
     def distance(self, text: np.ndarray, item: int, diagonal: int) -> int:
         """Fewest edits between the passage and text along the band's diagonals, one budget wider on each side."""
         passage, edits = self.texts[item], int(self.edits[item])
@@ -117,7 +155,9 @@ def _search(index: PassageIndex, text: Column) -> Column:
             for row, value in enumerate(batch):
                 words = normalized(value.as_buffer().to_pybytes()) if value.is_valid else b""
                 for at in range(0, max(len(words) - overlap, 1), PIECE):
-                    waiting.append((row, words[at : at + PIECE + overlap]))
+                    end = at + PIECE + overlap
+                    # A byte that no text holds marks where a word may be cut; the next piece has it whole.
+                    waiting.append((row, b"\1" * (at > 0) + words[at:end] + b"\1" * (end < len(words))))
                     size += len(waiting[-1][1])
                     if size > PIECE:
                         _look_up(index, waiting, found)
@@ -144,18 +184,20 @@ def _look_up(index: PassageIndex, pieces: list[tuple[int, bytes]], found: list[d
         edits = index.distance(joined[start : start + len(pieces[piece][1])], item, diagonal - start)
         if edits <= index.edits[item]:
             found[row][item] = min(edits, found[row].get(item, edits))
+    for item, piece in index.whole_words(joined, starts):
+        found[pieces[piece][0]][item] = 0
 
 
-def _blocks(benchmark: DataFrame, key: str, text: str) -> Iterator[PassageIndex]:
+def _blocks(benchmark: DataFrame, key: str, text: str, shortest: int) -> Iterator[PassageIndex]:
     """Indexes over the benchmark, each of bounded size; passages come one by one from the cluster."""
     block: list[tuple[int, bytes]] = []
     size = 0
     for item_id, raw in benchmark.select(key, F.lower(text).cast("binary")).where(F.col(text).isNotNull()).toLocalIterator():
         passage = normalized(bytes(raw))
-        if len(passage) < LEAST_LENGTH:
+        if len(passage) < shortest:
             continue
         block.append((item_id, passage))
-        size += len(passage)
+        size += max(len(passage), EDITED_LENGTH)  # a short passage takes no less memory
         if size > BLOCK_LENGTH:
             yield PassageIndex(block)
             block, size = [], 0
@@ -163,22 +205,25 @@ def _blocks(benchmark: DataFrame, key: str, text: str) -> Iterator[PassageIndex]
         yield PassageIndex(block)
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", passage: str = "text") -> DataFrame:
+def benchmark_leaks(
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", passage: str = "text", shortest: int = 1
+) -> DataFrame:
     """Add ``leaks``: an array of structs (item_id, edits), one for each passage that the document holds.
 
     Case, punctuation and spacing are ignored; up to ``EDIT_RATE`` edits per
-    character are allowed.  Passages of fewer than ``LEAST_LENGTH`` characters
-    match nothing.  Null and empty texts hold nothing; an empty benchmark gives
+    character are allowed.  Passages of fewer than ``EDITED_LENGTH`` characters
+    must stand there word for word; those of fewer than ``shortest`` bytes, and
+    those without any letter or digit, match nothing.  Null and empty texts hold nothing; an empty benchmark gives
     empty arrays.  The benchmark is a stated set of queries: it is sent to the
     tasks in blocks of bounded size, and each block meets all documents.  A
     column named ``leaks`` in the input is replaced.
     """
-    found = [_search(index, F.col(text)) for index in _blocks(benchmark, item, passage)]
+    found = [_search(index, F.col(text)) for index in _blocks(benchmark, item, passage, max(shortest, 1))]
     none = F.array().cast("array<struct<item_id:long,edits:int>>")
     return without(docs, "leaks").withColumn("leaks", reduce(F.concat, found) if found else none)
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage, columns unchanged."""
-    searched = benchmark_leaks(docs.select(whole_row(docs).alias("row"), F.col(text).alias("text")), benchmark)
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", shortest: int = EDITED_LENGTH) -> DataFrame:
+    """``docs`` without the documents that hold a passage of ``shortest`` bytes or more, columns unchanged."""
+    searched = benchmark_leaks(docs.select(whole_row(docs).alias("row"), F.col(text).alias("text")), benchmark, shortest=shortest)
     return searched.where(F.size("leaks") == 0).select("row.*")

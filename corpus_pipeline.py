@@ -26,7 +26,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return decontaminate.without_leaks(docs, read_table(spark, folder, "benchmark"))
+    """Drop documents that hold a benchmark passage; shorter ones than this also stand in ordinary text by chance."""
+    return decontaminate.without_leaks(docs, read_table(spark, folder, "benchmark"), shortest=40)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
