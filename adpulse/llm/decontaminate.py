@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.rows import whole_row, without
+from adpulse.session import stored
 
 GRAM = 12
 #: Allowed edits per character of a passage.
@@ -188,8 +190,8 @@ def _look_up(index: PassageIndex, pieces: list[tuple[int, bytes]], found: list[d
         found[pieces[piece][0]][item] = 0
 
 
-def _blocks(benchmark: DataFrame, key: str, text: str, shortest: int) -> Iterator[PassageIndex]:
-    """Indexes over the benchmark, each of bounded size; passages come one by one from the cluster."""
+def _blocks(benchmark: DataFrame, key: str, text: str, shortest: int) -> Iterator[list[tuple[int, bytes]]]:
+    """The benchmark's passages in blocks of bounded size; they come one by one from the cluster."""
     block: list[tuple[int, bytes]] = []
     size = 0
     for item_id, raw in benchmark.select(key, F.lower(text).cast("binary")).where(F.col(text).isNotNull()).toLocalIterator():
@@ -199,10 +201,16 @@ def _blocks(benchmark: DataFrame, key: str, text: str, shortest: int) -> Iterato
         block.append((item_id, passage))
         size += max(len(passage), EDITED_LENGTH)  # a short passage takes no less memory
         if size > BLOCK_LENGTH:
-            yield PassageIndex(block)
+            yield block
             block, size = [], 0
     if block:
-        yield PassageIndex(block)
+        yield block
+
+
+def _block_leaks(texts: DataFrame, block: list[tuple[int, bytes]], number: int) -> DataFrame:
+    """Store the leaks of one block, once for each text that has any; the block's index is free afterwards."""
+    found = texts.select("digest", F.lit(number).alias("block"), _search(PassageIndex(block), F.col("text")).alias("leaks"))
+    return stored(found.where(F.size("leaks") > 0).dropDuplicates(["digest"]), "leaks")
 
 
 def benchmark_leaks(
@@ -215,12 +223,23 @@ def benchmark_leaks(
     must stand there word for word; those of fewer than ``shortest`` bytes, and
     those without any letter or digit, match nothing.  Null and empty texts hold nothing; an empty benchmark gives
     empty arrays.  The benchmark is a stated set of queries: it is sent to the
-    tasks in blocks of bounded size, and each block meets all documents.  A
-    column named ``leaks`` in the input is replaced.
+    tasks in blocks of bounded size, and each block meets all documents.  If it
+    fills several blocks, they are searched at once, one after the other, and
+    their leaks are stored in the shared folder until the last is done.  A column named ``leaks`` in the input is replaced.
     """
-    found = [_search(index, F.col(text)) for index in _blocks(benchmark, item, passage, max(shortest, 1))]
+    docs = without(docs, "leaks")
     none = F.array().cast("array<struct<item_id:long,edits:int>>")
-    return without(docs, "leaks").withColumn("leaks", reduce(F.concat, found) if found else none)
+    blocks = _blocks(benchmark, item, passage, max(shortest, 1))
+    block, following = next(blocks, None), next(blocks, None)
+    if following is None:
+        return docs.withColumn("leaks", _search(PassageIndex(block), F.col(text)) if block else none)
+    digest = F.sha2(F.col(text).cast("binary"), 256)
+    texts = docs.select(digest.alias("digest"), F.col(text).alias("text"))
+    parts = [_block_leaks(texts, b, i) for i, b in enumerate(chain([block, following], blocks))]
+    in_order = F.array_sort(F.collect_list(F.struct("block", "leaks")))
+    leaks = reduce(DataFrame.union, parts).groupBy("digest").agg(F.flatten(in_order["leaks"]).alias("leaks"))
+    rows = docs.select(whole_row(docs).alias("row"), digest.alias("digest"))
+    return rows.join(leaks, "digest", "left").select("row.*", F.coalesce("leaks", none).alias("leaks"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", shortest: int = EDITED_LENGTH) -> DataFrame:
