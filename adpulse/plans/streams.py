@@ -27,7 +27,7 @@ from adpulse.sinks.parquet import read_report
 from adpulse.sources.broker import decode_records, read_broker_records
 from adpulse.sources.tables import read_table
 from adpulse.streaming.dedup import first_arrival_stream
-from adpulse.streaming.ingest import classify_lines, landed_file_lines, start_parquet_append, typed_records
+from adpulse.streaming.ingest import classify_lines, start_parquet_append, typed_records
 from adpulse.streaming.replay import Replay, minute_stream, stage_buckets, stage_minutes
 from adpulse.streaming.report import report_stream, start_report_sink, unique_stream_views, windowed_metrics_stream
 
@@ -180,13 +180,15 @@ def kafka_view_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class LandedFiles:
-    """Landed JSON-lines files replayed as text files, one per micro-batch.
+    """Landed JSON-lines files replayed as numbered lines, one file per micro-batch.
 
     Files are landed once per distinct path (a path listed twice is one
-    file), in (file_time, file_path) order.  A small table maps each landed
-    file back to its original path.
+    file), in (file_time, file_path) order.  Each line is a row with its path
+    and number, so Spark can split a large file over tasks.
     """
 
+    SCHEMA = "file_path string, line_number long, line string"
+
     def __init__(self, spark: SparkSession, folder: str, work: str):
         lines = read_table(spark, folder, "payload_lines").dropDuplicates(["file_path", "line_number"])
         files = lines.groupBy("file_path").agg(F.min("file_time").alias("file_time"))
@@ -195,29 +197,18 @@ class LandedFiles:
             "file_index", (F.row_number().over(Window.orderBy("file_time", "file_path")) - 1).cast("long")
         )
         files.write.parquet(f"{work}/files")
-        self.files = spark.read.parquet(f"{work}/files")
-        numbered = attach_dimension(lines, self.files.select("file_path", "file_index"), "file_path")
-        rows = numbered.select(F.col("line").alias("value"), "file_index", "line_number")
-        self.replay = stage_buckets(
-            spark, rows, F.col("file_index"), F.col("file_index"), work, fmt="text", sort_by=("line_number",)
-        )
+        files = spark.read.parquet(f"{work}/files")
+        numbered = attach_dimension(lines, files.select("file_path", "file_index"), "file_path")
+        line = F.coalesce("line", F.lit("")).alias("line")
+        rows = numbered.select("file_path", F.col("line_number").cast("long"), line, "file_index")
+        self.replay = stage_buckets(spark, rows, F.col("file_index"), F.col("file_index"), work)
 
     def land_all(self, spark: SparkSession) -> None:
         self.replay.land(spark)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Numbered lines with their original file path, one file per micro-batch."""
-        texts = (
-            spark.readStream.format("text")
-            .option("wholetext", True)
-            .option("maxFilesPerTrigger", 1)
-            .load(self.replay.source)
-            .select(
-                "value",
-                F.regexp_extract(F.col("_metadata.file_name"), r"^bucket-(\d+)-", 1).cast("long").alias("file_index"),
-            )
-        )
-        return landed_file_lines(attach_dimension(texts, self.files.select("file_index", "file_path"), "file_index"))
+        return spark.readStream.schema(self.SCHEMA).option("maxFilesPerTrigger", 1).parquet(self.replay.source)
 
 
 def _landed_files(spark: SparkSession, folder: str, job: str) -> tuple[str, LandedFiles]:

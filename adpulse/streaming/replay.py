@@ -31,7 +31,6 @@ class Replay:
     source: str
     buckets: list = field(default_factory=list)  # bucket values, in arrival order
     landed: int = 0
-    suffix: str = ".parquet"
     records: int = 0
 
     def land(self, spark: SparkSession, until=None) -> int:
@@ -43,7 +42,7 @@ class Replay:
             if until is not None and bucket >= until:
                 break
             for j, src in enumerate(data_files(spark, f"{self.stage}/_bucket={bucket}")):
-                name = f"{self.source}/bucket-{self.landed:09d}-{j:03d}{self.suffix}"
+                name = f"{self.source}/bucket-{self.landed:09d}-{j:03d}.parquet"
                 publish_file(spark, src, name, LANDING_EPOCH_MS + 1000 * self.landed)
             self.landed += 1
             count += 1
@@ -56,15 +55,12 @@ def stage_buckets(
     bucket,
     order,
     work: str,
-    fmt: str = "parquet",
-    sort_by: tuple[str, ...] = (),
 ) -> Replay:
     """Write ``rows`` one file per bucket under ``work``; list the buckets in ``order``.
 
     ``bucket`` is a column naming each row's bucket and ``order`` a column
     ordering the buckets.  The bucket list holds one entry per bucket (minutes
-    or files, not rows).  ``sort_by`` orders rows inside each file (and is
-    not written).
+    or files, not rows).
     """
     stage = f"{work}/stage"
     staged = rows.withColumn("_bucket", bucket).withColumn("_order", order)
@@ -76,17 +72,8 @@ def stage_buckets(
     parallel = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     width = max(1, min(len(buckets), parallel))
     spread = staged.drop("_order").repartition(width, "_bucket")
-    if sort_by:
-        spread = spread.sortWithinPartitions("_bucket", *sort_by).drop(*sort_by)
-    if fmt == "text":
-        spread = spread.select("value", "_bucket")
-    out = spread.write.option("maxRecordsPerFile", 0).partitionBy("_bucket")
-    if fmt == "text":
-        out.text(stage)
-    else:
-        out.parquet(stage)
-    suffix = ".txt" if fmt == "text" else ".parquet"
-    return Replay(stage=stage, source=f"{work}/source", buckets=buckets, suffix=suffix, records=records)
+    spread.write.option("maxRecordsPerFile", 0).partitionBy("_bucket").parquet(stage)
+    return Replay(stage=stage, source=f"{work}/source", buckets=buckets, records=records)
 
 
 def stage_minutes(spark: SparkSession, records: DataFrame, work: str, time_col: str = "kafka_time") -> Replay:

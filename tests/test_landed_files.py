@@ -8,8 +8,11 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from adpulse.plans import quality, streams
+from adpulse.session import session_conf
+from adpulse.streaming.ingest import start_parquet_append
 from conftest import write_lines, write_tables
 
 T = dt.datetime(2024, 1, 1, 0, 10)
@@ -72,3 +75,16 @@ def test_file_fed_report(spark, folder):
     # a (first copy, campaign 10) and b end in minute 0; d ends in minute 1,
     # which closes by the end (max end 200 s - 10 s); e's window stays open.
     assert rows == [(10, 1, "2024-01-01_00-00-00", 2.0, 2), (10, 1, "2024-01-01_00-01-00", 2.0, 1)]
+
+
+def test_a_large_file_is_split_over_tasks(spark, tmp_path):
+    lines = [(FILE_A, i, view(f"{i * 7919:032x}", i), T) for i in range(1, 4001)]
+    folder, work = write_lines(spark, str(tmp_path / "tables"), lines), str(tmp_path / "work")
+    with session_conf(spark, {"parquet.block.size": 50_000, "spark.sql.files.maxPartitionBytes": 10_000}):
+        landed = streams.LandedFiles(spark, folder, work)
+        landed.land_all(spark)
+        rows = landed.stream(spark).withColumn("task", F.spark_partition_id())
+        start_parquet_append(rows, f"{work}/output", f"{work}/checkpoint", {"availableNow": True}).awaitTermination()
+    read = spark.read.parquet(f"{work}/output")
+    assert read.select("task").distinct().count() > 1
+    assert sorted((r.file_path, r.line_number, r.line) for r in read.collect()) == [x[:3] for x in lines]
