@@ -9,7 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import chat, decontaminate, exact_dedup, licenses, mixing, quality, secret_scan, sharding, simhash, urls
+from adpulse.llm import (
+    chat,
+    decontaminate,
+    exact_dedup,
+    licenses,
+    manifest,
+    mixing,
+    privacy,
+    quality,
+    search,
+    secret_scan,
+    sharding,
+    simhash,
+    urls,
+)
+from adpulse.llm.secret_scan import spans_text
 from adpulse.session import stored
 from adpulse.sources.tables import read_table
 
@@ -67,8 +82,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select(
         "doc_id",
         *[F.size(only(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
-        F.sha2(secret_scan.spans_text(only(*kinds)), 256).alias("base_sha256"),
-        secret_scan.spans_text(F.col("secrets")).alias("spans"),
+        F.sha2(spans_text(only(*kinds)), 256).alias("base_sha256"),
+        spans_text(F.col("secrets")).alias("spans"),
     )
 
 
@@ -134,3 +149,41 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mixture_copies(docs).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document, and words that disclose it, with their places."""
+    docs = privacy.find_private(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+    def only(*wanted: str) -> Column:
+        return F.filter("private", lambda s: s["kind"].isin(*wanted))
+
+    return docs.select(
+        "doc_id",
+        *[F.size(only(kind)).cast("long").alias(f"n_{kind}") for kind in privacy.KINDS],
+        F.sha2(spans_text(only(*privacy.KINDS)), 256).alias("base_sha256"),
+        spans_text(F.col("private")).alias("spans"),
+    )
+
+
+def verified_rows(docs: DataFrame) -> DataFrame:
+    """The manifest of ``docs``, and whether each row as received (``received_text``) still leads to its root."""
+    fields = [F.col("received_text") if name == "text" else F.col(name) for name in manifest.FIELDS]
+    rows = docs.withColumn("received_leaf", manifest.row_digest(*fields))
+    root = manifest.folded(F.col("received_leaf"), F.col("path"))
+    proven = manifest.with_proofs(rows, keep=["received_leaf"]).withColumn("folded_root", root)
+    return proven.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(manifest.sibling_digests(F.col("path")), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return search.best_documents(docs, read_table(spark, folder, "benchmark"))
