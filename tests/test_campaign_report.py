@@ -11,7 +11,7 @@ import pytest
 
 from adpulse.plans import oracle_sql as osql
 from adpulse.plans import combined, lateness, outputs, quality, report, streams, synthetic, traffic
-from conftest import assert_same_rows, duck, write_tables
+from tables import assert_same_rows, duck, write_tables
 
 DAY = dt.datetime(2024, 1, 1)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from adpulse.plans import quality, streams
 from adpulse.session import session_conf
 from adpulse.streaming.ingest import start_parquet_append
-from conftest import write_lines, write_tables
+from tables import write_lines, write_tables
 
 T = dt.datetime(2024, 1, 1, 0, 10)
 

@@ -9,7 +9,7 @@ import pytest
 from adpulse.plans import outputs
 from adpulse.schemas import REPORT_SCHEMA
 from adpulse.sinks.parquet import read_report, write_partitioned
-from conftest import write_tables
+from tables import write_tables
 
 
 def _row(minute, avg, views):

@@ -10,7 +10,7 @@ from adpulse.schemas import CAMPAIGN_SCHEMA
 from adpulse.session import new_work_dir
 from adpulse.sinks.parquet import compact_report, merge_report, read_report, write_partitioned
 from adpulse.sources.campaigns import write_campaign_csv
-from conftest import write_tables
+from tables import write_tables
 
 
 def _plan(df) -> str:

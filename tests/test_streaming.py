@@ -12,7 +12,7 @@ import pytest
 from adpulse.plans import lateness, streams
 from adpulse.sinks.parquet import read_report
 from adpulse.plans import oracle_sql as osql
-from conftest import duck, write_tables
+from tables import duck, write_tables
 
 DAY = dt.datetime(2024, 1, 1)
 
