@@ -39,6 +39,9 @@ _MEMBER = (
 )
 PLAIN_VIEW = rf"^\{{{_MEMBER}(?:, ?{_MEMBER}){{0,30}}+\}}$"
 
+# A view id sent as a number.  Its first quote cannot end a text: a colon or comma would follow.
+_NUMBER_ID = r'("view_id"\s*+:\s*+)(-?\d[0-9.eE+-]*+)'
+
 
 def as_column(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -75,17 +78,28 @@ def decode_view(text) -> Column:
     parse; the rest have the JSON type of each field checked.
     """
     text = as_column(text)
-    checked = F.transform(F.array(fields_as_sent(text)), _typed_fields)[0]
+    checked = F.transform(F.array(fields_as_sent(text)), lambda sent: _typed_fields(sent, text))[0]
     return F.when(text.rlike(PLAIN_VIEW), F.from_json(text, VIEW_SCHEMA, DECODE_OPTIONS)).otherwise(checked)
 
 
-def _typed_fields(sent: Column) -> Column:
-    readers = {"string": _id_text, "timestamp": _time, "int": _integer}
+def _typed_fields(sent: Column, text: Column) -> Column:
+    readers = {"string": lambda value: _id_text(value, text), "timestamp": _time, "int": _integer}
     return F.struct(*(readers[f.dataType.simpleString()](sent[f.name]).alias(f.name) for f in VIEW_SCHEMA))
 
 
-def _id_text(value: Column) -> Column:
-    return F.when(json_type(value).isin("string", "number"), F.try_variant_get(value, "$", "string"))
+def _id_text(value: Column, text: Column) -> Column:
+    kind = json_type(value)
+    return F.when(kind == "string", F.try_variant_get(value, "$", "string")).when(kind == "number", number_id(text))
+
+
+def number_id(text) -> Column:
+    """The digits of a numeric view id just as they stand in the JSON text.
+
+    Parsers turn ``1.50`` into ``1.5`` and round long numbers, which would give
+    different ids one text; in quotes the digits pass unchanged.
+    """
+    quoted = F.regexp_replace(as_column(text), _NUMBER_ID, '$1"$2"')
+    return F.from_json(quoted, "view_id string", STRICT_JSON)["view_id"]
 
 
 def _integer(value: Column) -> Column:

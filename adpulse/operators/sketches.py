@@ -1,14 +1,16 @@
 """Fixed-memory approximate aggregates.
 
 These map to Spark's built-in sketches (HyperLogLog++ for distinct counts,
-Greenwald-Khanna for quantiles), which merge partial sketches across tasks.
+Greenwald-Khanna for quantiles, Misra-Gries counters for frequent items), which
+merge partial sketches across tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Relative standard deviation of the distinct-count sketch (about 16 KiB per group).
@@ -17,6 +19,9 @@ DISTINCT_RSD = 0.01
 # Rank accuracy of quantile sketches: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
+# Counters of a frequency sketch: it overestimates an item by at most 3.5 / 1024 of all rows.
+FREQUENCY_COUNTERS = 768
+
 
 def approx_distinct(col: str, rsd: float = DISTINCT_RSD) -> Column:
     return F.approx_count_distinct(col, rsd)
@@ -25,3 +30,18 @@ def approx_distinct(col: str, rsd: float = DISTINCT_RSD) -> Column:
 def approx_quantiles(col: str, probabilities: Sequence[float], accuracy: int = QUANTILE_ACCURACY) -> Column:
     """Array of approximate quantiles; each is a value taken from the column."""
     return F.percentile_approx(col, list(probabilities), accuracy)
+
+
+def frequent_items(df: DataFrame, keys: Sequence[str], item: str, share: float, out: str = "count") -> DataFrame:
+    """Rows (keys, item, out): items that make up at least about ``share`` of a group's rows, null items aside.
+
+    Memory is bounded for each group, however many items it has.  ``out`` is never
+    below an item's true count, and above it by at most 0.35 % of the group's rows.
+    """
+    top = F.call_function("approx_top_k", F.col(item), F.lit(math.ceil(1 / share)), F.lit(FREQUENCY_COUNTERS))
+    grouped = df.where(F.col(item).isNotNull()).groupBy(*keys).agg(top.alias("_top"), F.count("*").alias("_rows"))
+    return (
+        grouped.select(*keys, "_rows", F.inline("_top").alias(item, out))
+        .where(F.col(out) >= F.col("_rows") * share)
+        .select(*keys, item, out)
+    )

@@ -29,7 +29,7 @@ typed AS (
   FROM obj),
 decoded AS (
   SELECT topic, kafka_partition, kafka_offset, kafka_time,
-    CASE WHEN t_vid IN ('VARCHAR', 'UBIGINT', 'BIGINT') THEN json_extract_string(s, '$.view_id') END AS view_id,
+    CASE WHEN t_vid IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN json_extract_string(s, '$.view_id') END AS view_id,
     CASE WHEN t_start = 'VARCHAR' THEN try_cast(json_extract_string(s, '$.start_timestamp') AS TIMESTAMPTZ)
          WHEN t_start IN ('UBIGINT', 'BIGINT') THEN to_timestamp(try_cast(json_extract_string(s, '$.start_timestamp') AS BIGINT))
     END AS start_timestamp,
@@ -679,3 +679,38 @@ scored AS (
 SELECT campaign_id, m AS minute_start, views, baseline_mean, baseline_sd
 FROM scored WHERE pos > 30 AND views >= 10 AND views > baseline_mean + 3 * baseline_sd
 """
+
+_OPEN_VIEWS = UNIQUE_VIEWS + """,
+open_views AS (
+  SELECT campaign_id, epoch(date_trunc('second', start_timestamp))::BIGINT AS first,
+         epoch(date_trunc('second', end_timestamp))::BIGINT AS past
+  FROM views WHERE view_id IS NOT NULL AND campaign_id IS NOT NULL)
+"""
+
+# Most views of a campaign open in one second: looked for at each second in which one starts.
+MOST_OPEN_VIEWS = _OPEN_VIEWS + """,
+at_starts AS (
+  SELECT s.campaign_id, s.first,
+         (SELECT count(*) FROM open_views v WHERE v.campaign_id = s.campaign_id AND v.first <= s.first AND v.past > s.first) AS n
+  FROM (SELECT DISTINCT campaign_id, first FROM open_views WHERE past > first) s)
+SELECT campaign_id, max(n) AS peak_views, to_timestamp(arg_min(first, (-n, first))) AS peak_start
+FROM at_starts GROUP BY ALL
+"""
+
+# Seconds of each minute during which views of 1 to 1800 seconds were open.
+EXPOSURE_MINUTES = _OPEN_VIEWS + """,
+minutes AS (
+  SELECT *, unnest(range(first // 60, (past - 1) // 60 + 1)) * 60 AS m
+  FROM open_views WHERE past - first BETWEEN 1 AND 1800)
+SELECT campaign_id, to_timestamp(m) AS minute_start, count(*) AS open_views,
+       CAST(sum(least(past, m + 60) - greatest(first, m)) AS BIGINT) AS exposure_s
+FROM minutes GROUP BY ALL
+"""
+
+# Landed views that no broker record names, each with its earliest file and line.
+UNDELIVERED_VIEWS = DECODED + "," + _FILE_CTES + """
+SELECT view_id, file_path, line_number FROM f_decoded
+WHERE is_obj AND view_id IS NOT NULL AND end_timestamp IS NOT NULL AND campaign_id IS NOT NULL
+  AND view_id NOT IN (SELECT view_id FROM decoded WHERE view_id IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY view_id ORDER BY file_time, file_path, line_number) = 1
+"""

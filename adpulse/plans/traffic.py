@@ -10,7 +10,7 @@ from adpulse.functions.timecols import bucket_start, duration_seconds, epoch_sec
 from adpulse.operators.enrich import attach_dimension
 from adpulse.operators.quantiles import kth_smallest
 from adpulse.operators.ranking import sample_per_group, top_k
-from adpulse.operators.sketches import approx_distinct, approx_quantiles
+from adpulse.operators.sketches import approx_distinct, approx_quantiles, frequent_items
 from adpulse.plans.views import campaigns, complete, decoded_records, unique_views
 from adpulse.sources.broker import read_broker_records
 from adpulse.session import use_utc
@@ -162,20 +162,9 @@ def approx_distinct_views_per_window(spark: SparkSession, folder: str) -> DataFr
 
 
 def heavy_hitter_campaigns_per_hour(spark: SparkSession, folder: str, share: float = 0.015) -> DataFrame:
-    """Campaigns holding at least ``share`` of an hour's records (exact counts).
-
-    Counting per (hour, campaign) is a partial-then-final aggregate whose state
-    is one counter per campaign and hour, so memory stays small per task.
-    """
-    rows = decoded_records(spark, folder).where(F.col("campaign_id").isNotNull())
-    counts = rows.groupBy(bucket_start("kafka_time", HOUR).alias("hour_start"), "campaign_id").agg(
-        F.count(F.lit(1)).alias("estimated_records")
-    )
-    totals = counts.groupBy("hour_start").agg(F.sum("estimated_records").alias("_total"))
-    joined = attach_dimension(counts, totals, "hour_start")
-    return joined.where(F.col("estimated_records") >= F.col("_total") * share).select(
-        "hour_start", "campaign_id", "estimated_records"
-    )
+    """Campaigns holding about ``share`` of an hour's records or more, from a sketch of bounded size for each hour."""
+    rows = decoded_records(spark, folder).select(bucket_start("kafka_time", HOUR).alias("hour_start"), "campaign_id")
+    return frequent_items(rows, ["hour_start"], "campaign_id", share, "estimated_records")
 
 
 def payload_review_sample(spark: SparkSession, folder: str, k: int = 20, seed: int = 7) -> DataFrame:

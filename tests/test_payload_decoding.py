@@ -91,6 +91,9 @@ def _with(field, value):
 @pytest.mark.parametrize("field, forms", [
     ("view_id", {
         '"x y"': "x y", '"q\\"q"': 'q"q', '""': "", "12": "12", "12345678901234567890": "12345678901234567890",
+        "1.50": "1.50", "1e3": "1e3", "-0": "-0", "1E+400": "1E+400",
+        "1234567890123456789012345678901234567890121": "1234567890123456789012345678901234567890121",
+        "1234567890123456789012345678901234567890122": "1234567890123456789012345678901234567890122",
         "true": None, '{"a": 1}': None, "[1, 2]": None, "null": None,
     }),
     ("end_timestamp", {
@@ -115,6 +118,16 @@ def test_forms_of_a_field(spark, field, forms):
     assert {row[other] for row in rows} == {5}
 
 
+def test_a_numeric_id_is_taken_from_its_own_member(spark):
+    payloads = [
+        '{"note": "\\"view_id\\": 7.0", "view_id" :\n1.50}',
+        '{"view_id": 1.50, "debug": {"view_id": 2.50}}',
+        '{"view_id": 3.50, "view_id": 4.50}',
+        '{"view_id": 5.50, "view_id": "b"}',
+    ]
+    assert [r["view_id"] for r in _decode(spark, payloads)] == ["1.50", "1.50", "4.50", "b"]
+
+
 def test_only_a_single_object_counts(spark):
     sound = _with("view_id", '"a"')
     alone = [sound, f" {sound}\n", sound.replace("}", ', "tags": ["]", "}"]}'), "{}", '{"view_id": "b", "view_id": "a"}']

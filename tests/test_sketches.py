@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from adpulse.operators.sketches import frequent_items
 from adpulse.plans import traffic
 from adpulse.plans.views import decoded_records
 
@@ -32,6 +33,17 @@ def test_duration_quantile_ranks(spark, medium):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
 
 
+def test_frequent_items_among_many(spark):
+    """Item 0 has 4 % of the rows, item 1 has 2 %, item 2 has 0.9 %, and each of 60,000 others one or two."""
+    n = 100_000
+    item = F.when(F.col("id") < 4000, 0).when(F.col("id") < 6000, 1).when(F.col("id") < 6900, 2).otherwise(F.col("id") % 60_000 + 3)
+    rows = spark.range(n, numPartitions=7).select(F.lit("g").alias("g"), item.alias("item"))
+    rows = rows.union(spark.createDataFrame([("g", None)] * 3, "g string, item int"))
+    got = {r["item"]: r["count"] for r in frequent_items(rows, ["g"], "item", 0.015).collect()}
+    assert set(got) == {0, 1}
+    assert 4000 <= got[0] <= 4000 + 0.01 * n and 2000 <= got[1] <= 2000 + 0.01 * n
+
+
 def test_heavy_hitters(spark, medium):
     from adpulse.functions.timecols import bucket_start
 
