@@ -5,6 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest lookup table, in bytes as stored, that is marked for broadcast.
+BROADCAST_BYTES = 32 << 20
 
 
 def attach_dimension(facts: DataFrame, dim: DataFrame, on: str | Sequence[str] = "campaign_id", how: str = "inner") -> DataFrame:
@@ -15,3 +19,8 @@ def attach_dimension(facts: DataFrame, dim: DataFrame, on: str | Sequence[str] =
     shuffles and adaptive execution splits a skewed key.  Null keys never match.
     """
     return facts.join(dim, on=on, how=how)
+
+
+def broadcast_small(dim: DataFrame, size: int, most: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``dim`` for broadcast if its stored ``size`` in bytes is small; otherwise joins choose by themselves."""
+    return F.broadcast(dim) if size <= most else dim

@@ -714,3 +714,13 @@ WHERE is_obj AND view_id IS NOT NULL AND end_timestamp IS NOT NULL AND campaign_
   AND view_id NOT IN (SELECT view_id FROM decoded WHERE view_id IS NOT NULL)
 QUALIFY row_number() OVER (PARTITION BY view_id ORDER BY file_time, file_path, line_number) = 1
 """
+
+# Ids that a deduplicating stream remembers before 10:00 and at its end: each id from its first delivery on.
+REMEMBERED_IDS = UNIQUE_VIEWS + """
+SELECT view_id, kafka_time < TIMESTAMPTZ '2026-03-02 10:00:00+00' AS at_stop, true AS at_end FROM views
+"""
+
+# Folders of the hour's report slice.
+NETWORK_HOUR_FOLDERS = f"""
+SELECT DISTINCT 'network_id=' || network_id || '/minute_timestamp=' || minute_timestamp AS folder FROM ({NETWORK_HOUR_SLICE})
+"""

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.payload import readable_text
-from adpulse.operators.enrich import attach_dimension
+from adpulse.operators.enrich import attach_dimension, broadcast_small
 from adpulse.plans.report import campaign_report_batch, encode_view
 from adpulse.plans.streams import continuous_report_folder, finished_run, restarted_report_folder
 from adpulse.plans.views import campaigns, complete, unique_views
 from adpulse.schemas import REPORT_COLUMNS
 from adpulse.session import new_work_dir, use_utc
+from adpulse.sinks.files import folder_bytes
 from adpulse.sinks.parquet import (
     compact_report,
     merge_report,
@@ -47,14 +48,26 @@ def partitioned_report_sink(spark: SparkSession, folder: str) -> DataFrame:
     return read_report(spark, batch_report_folder(spark, folder, anew=True)).select(*SINK_COLUMNS)
 
 
+def _nine_o_clock(spark: SparkSession, folder: str, campaign_id: int) -> DataFrame:
+    """The batch report's rows for 09:00-09:59 of the smallest network listing ``campaign_id``."""
+    use_utc(spark)
+    network = campaigns(spark, folder).where(F.col("campaign_id") == campaign_id).agg(F.min("network_id")).first()[0]
+    return read_hour(spark, batch_report_folder(spark, folder), network, BACKFILL_FROM[:13])
+
+
 def report_partition_read(spark: SparkSession, folder: str, campaign_id: int = 70) -> DataFrame:
     """One network's report rows for 09:00-09:59; no other partition folder is listed or read.
 
     The network is the smallest one listing ``campaign_id``.
     """
-    use_utc(spark)
-    network = campaigns(spark, folder).where(F.col("campaign_id") == campaign_id).agg(F.min("network_id")).first()[0]
-    return read_hour(spark, batch_report_folder(spark, folder), network, BACKFILL_FROM[:13]).select(*REPORT_COLUMNS)
+    return _nine_o_clock(spark, folder, campaign_id).select(*REPORT_COLUMNS)
+
+
+def report_partition_read_plan(spark: SparkSession, folder: str, campaign_id: int = 70) -> DataFrame:
+    """The partition folders whose files ``report_partition_read`` scans, as its scan lists them."""
+    files = _nine_o_clock(spark, folder, campaign_id).inputFiles()
+    folders = sorted({"/".join(file.split("/")[-3:-1]) for file in files})
+    return spark.createDataFrame([(f,) for f in folders], "folder string")
 
 
 def report_compaction(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,9 +150,10 @@ def campaign_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension written as one CSV with a header, read back with inferred types."""
     out = new_work_dir(spark, "campaigns-csv")
     write_campaign_csv(campaigns(spark, folder), out)
-    return read_campaign_csv(spark, out).select(
+    loaded = read_campaign_csv(spark, out).select(
         F.col("network_id").cast("int"), F.col("campaign_id").cast("int"), F.col("campaign_name").cast("string")
     )
+    return broadcast_small(loaded, folder_bytes(spark, out))
 
 
 def topic_offset_range_read(

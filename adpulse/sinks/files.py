@@ -23,6 +23,12 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under ``path``."""
+    hpath, fs = _fs(spark, path)
+    return fs.getContentSummary(hpath).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     hpath, fs = _fs(spark, path)
     fs.mkdirs(hpath)

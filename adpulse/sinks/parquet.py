@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.operators.enrich import attach_dimension
 from adpulse.schemas import REPORT_SCHEMA
 from adpulse.session import new_work_dir, shared_dir
 from adpulse.sinks.files import any_match, remove_folder
@@ -138,3 +139,16 @@ def merge_report(spark: SparkSession, report: str, wanted: DataFrame) -> str:
     present = wanted.select("network_id", "minute_timestamp").distinct()
     stale = changed.join(present, _same_partition(changed, present), "left_anti")
     return with_replaced_partitions(spark, report, refill, stale)
+
+
+def restate_networks(report: DataFrame, campaigns: DataFrame, path: str) -> None:
+    """Write the stored ``report`` anew at ``path``, with every window under its campaign's current networks.
+
+    A window has one row for each listing of its campaign, null networks included,
+    and none if the campaign is no longer listed.  Its metrics stay as they were
+    reported.  The new folder holds only partition folders that have rows; readers
+    switch to it in one step, and the old one stays until its owner removes it.
+    """
+    windows = report.select("campaign_id", "minute_timestamp", "avg_duration", "total_count").distinct()
+    restated = attach_dimension(windows, campaigns.select("campaign_id", "network_id"))
+    write_partitioned(restated.select(*REPORT_SCHEMA.fieldNames()), path)

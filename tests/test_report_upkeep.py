@@ -6,10 +6,11 @@ import time
 
 import pytest
 
+from adpulse.plans import oracle_sql as osql
 from adpulse.plans import outputs
-from adpulse.schemas import REPORT_SCHEMA
-from adpulse.sinks.parquet import read_report, write_partitioned
-from tables import write_tables
+from adpulse.schemas import CAMPAIGN_SCHEMA, REPORT_SCHEMA
+from adpulse.sinks.parquet import read_report, restate_networks, write_partitioned
+from tables import duck, write_tables
 
 
 def _row(minute, avg, views):
@@ -56,3 +57,22 @@ def test_offset_slice_is_the_hour_in_utc(spark, tables, monkeypatch):
         monkeypatch.undo()
         time.tzset()
     assert [r["kafka_offset"] for r in rows] == [2]
+
+
+def test_restated_history_has_the_current_networks(spark, tmp_path):
+    """Made-up report: campaign 10 moved from network 1 to 2, 20 is listed twice, 30 is listed no more."""
+    minute, later = "2024-01-01_00-00-00", "2024-01-01_00-01-00"
+    rows = [(10, 1, minute, 1.5, 3), (10, 2, later, 2.5, 4), (20, 5, minute, None, 1), (20, 6, minute, None, 1), (30, 1, minute, 1.0, 1)]
+    write_partitioned(spark.createDataFrame(rows, REPORT_SCHEMA), str(tmp_path / "old"))
+    dim = spark.createDataFrame([(2, 10, "a"), (5, 20, "b"), (5, 20, "b"), (None, 20, "c"), (9, None, "d")], CAMPAIGN_SCHEMA)
+    want = sorted([(10, 2, minute, 1.5, 3), (10, 2, later, 2.5, 4), (20, 5, minute, None, 1), (20, 5, minute, None, 1), (20, None, minute, None, 1)], key=str)
+    for before, after in (("old", "new"), ("new", "newer")):
+        restate_networks(read_report(spark, str(tmp_path / before)), dim, str(tmp_path / after))
+        got = read_report(spark, str(tmp_path / after)).select(*REPORT_SCHEMA.names)
+        assert sorted((tuple(r) for r in got.collect()), key=str) == want
+    assert not (tmp_path / "new" / "network_id=1").exists()
+
+
+def test_the_read_of_an_hour_selects_only_its_folders(spark, small):
+    got = sorted(r["folder"] for r in outputs.report_partition_read_plan(spark, small).collect())
+    assert got and got == sorted(folder for (folder,) in duck(small).sql(osql.NETWORK_HOUR_FOLDERS).fetchall())

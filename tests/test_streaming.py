@@ -154,6 +154,20 @@ def test_window_metrics_stream(spark, replay_folder):
     ]
 
 
+def test_a_restart_forgets_no_id_and_adds_none(spark, replay_folder):
+    from adpulse.plans.state import restart_state_audit
+
+    stop = DAY + dt.timedelta(minutes=13)
+    got = {r["view_id"]: (r["at_stop"], r["at_end"]) for r in restart_state_audit(spark, replay_folder, stop).collect()}
+    want = {}
+    for minute, batch in enumerate(BATCHES):
+        for view_id, _ in batch:
+            want.setdefault(view_id, (minute < 3, True))
+    assert got == want
+    early = restart_state_audit(spark, replay_folder, DAY)  # stopped before the first record
+    assert {r["at_stop"] for r in early.collect()} == {False}
+
+
 def test_stream_survives_end_times_sent_in_milliseconds(spark, tmp_path):
     """Made-up records: seconds are expected, so 1772442000000 decodes to the year 58136."""
     from adpulse.sources.broker import read_broker_records
