@@ -104,7 +104,7 @@ def minimal_watermark_delay(
     return out.select(F.coalesce("delay_s", F.when(F.col("kept_rows") == 0, F.lit(0))).cast("int").alias("delay_s"), "kept_rows", "late_rows")
 
 
-def watermark_progress(spark: SparkSession, folder: str, delay_s: int = 10) -> DataFrame:
+def modeled_progress(spark: SparkSession, folder: str, delay_s: int = 10) -> DataFrame:
     """Per micro-batch: rows in and kept, event-time max, watermark, late rows, windows closed.
 
     A window closes in the first batch whose watermark reaches its end

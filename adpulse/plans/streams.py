@@ -28,11 +28,13 @@ from adpulse.sources.broker import decode_records, read_broker_records
 from adpulse.sources.tables import read_table
 from adpulse.streaming.dedup import first_arrival_stream
 from adpulse.streaming.ingest import classify_lines, start_parquet_append, typed_records
+from adpulse.streaming.progress import KEPT_REPORTS, ProgressLog, read_progress
 from adpulse.streaming.replay import Replay, minute_stream, stage_buckets, stage_minutes
 from adpulse.streaming.report import report_stream, start_report_sink, unique_stream_views, windowed_metrics_stream
 
 AVAILABLE_NOW = {"availableNow": True}
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+PAST_BATCHES = "spark.sql.streaming.numRecentProgressUpdates"
 
 #: Records of a replay for each state partition; a task remembers the ids of about so many.
 STATE_RECORDS = 500_000
@@ -54,12 +56,12 @@ def replay_settings(replay: Replay) -> dict:
     return QUICK_CHECKPOINTS | {"spark.sql.shuffle.partitions": 1 + replay.records // STATE_RECORDS}
 
 
-def run_to_end(spark: SparkSession, replay: Replay, start, *, idle_batches: bool = True) -> None:
-    """Start a query over ``replay`` and wait until it ends; re-raise its failure."""
-    settings = replay_settings(replay) | {NO_DATA_BATCHES: str(idle_batches).lower()}
+def run_to_end(spark: SparkSession, replay: Replay, start, *, idle_batches: bool = True, log: ProgressLog | None = None) -> None:
+    """Start a query over ``replay`` and wait until it ends, keeping a ``log`` of it; re-raise its failure."""
+    settings = replay_settings(replay) | {NO_DATA_BATCHES: str(idle_batches).lower(), PAST_BATCHES: KEPT_REPORTS}
     with session_conf(spark, settings):
         query = start()
-        query.awaitTermination()
+        log.follow(query) if log else query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
@@ -67,6 +69,8 @@ def run_to_end(spark: SparkSession, replay: Replay, start, *, idle_batches: bool
 def replay_report(spark: SparkSession, folder: str, stop_before: dt.datetime | None = None) -> str:
     """Stream the report over the replayed topic; return its output folder.
 
+    The metrics of each micro-batch are logged beside it while the stream runs.
+
     With ``stop_before`` the run stops after the last minute before that
     time (no idle batch), then restarts on the same checkpoint and output for
     the remaining minutes.
@@ -77,6 +81,8 @@ def replay_report(spark: SparkSession, folder: str, stop_before: dt.datetime | N
     output, checkpoint = f"{work}/output", f"{work}/checkpoint"
     dim_path = f"{folder.rstrip('/')}/campaigns.parquet"
 
+    log = ProgressLog(spark, progress_table(output))
+
     def start():
         report = report_stream(minute_stream(spark, replay), spark.read.parquet(dim_path))
         return start_report_sink(report, output, checkpoint, AVAILABLE_NOW)
@@ -84,12 +90,17 @@ def replay_report(spark: SparkSession, folder: str, stop_before: dt.datetime | N
     if stop_before is not None:
         cutoff = int(stop_before.replace(tzinfo=dt.timezone.utc).timestamp() // 60)
         replay.land(spark, until=cutoff)
-        run_to_end(spark, replay, start, idle_batches=False)
+        run_to_end(spark, replay, start, idle_batches=False, log=log)
     replay.land(spark)
-    run_to_end(spark, replay, start)
+    run_to_end(spark, replay, start, log=log)
     return output
 
 
+def progress_table(output: str) -> str:
+    """Where ``replay_report`` logs its micro-batches: beside the report's folder."""
+    return f"{output}-progress"
+
+
 RESTART_AT = dt.datetime(2026, 3, 2, 10, 0)
 
 
@@ -119,6 +130,11 @@ def continuous_campaign_report(spark: SparkSession, folder: str) -> DataFrame:
     return read_report(spark, continuous_report_folder(spark, folder, anew=True)).select(*REPORT_COLUMNS)
 
 
+def watermark_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """The streamed report's micro-batches as it logged them: rows, newest end, watermark, late rows, closed windows."""
+    return read_progress(spark, progress_table(continuous_report_folder(spark, folder)))
+
+
 def campaign_report_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The streamed report stopped after 09:59 and restarted on its checkpoint, read back."""
     return read_report(spark, restarted_report_folder(spark, folder, anew=True)).select(*REPORT_COLUMNS)

@@ -116,7 +116,7 @@ ORACLES = [
     (report.campaign_report_sliding, osql.SLIDING_REPORT),
     (report.network_campaign_rollup, osql.HOURLY_ROLLUP),
     (synthetic.producer_run_validation, osql.REQUEST_CHECKS),
-    (lateness.watermark_progress, osql.BATCH_PROGRESS),
+    (lateness.modeled_progress, osql.BATCH_PROGRESS),
     (traffic.traffic_spike_minutes, osql.SPIKE_MINUTES),
 ]
 

@@ -92,7 +92,7 @@ def test_late_loss_counts(spark, replay_folder):
 
 
 def test_watermark_progress(spark, replay_folder):
-    rows = lateness.watermark_progress(spark, replay_folder).orderBy("batch_start").collect()
+    rows = lateness.modeled_progress(spark, replay_folder).orderBy("batch_start").collect()
     assert [r["rows_in"] for r in rows] == [3, 1, 1, 3, 1, 1, 1]
     assert [r["rows_kept"] for r in rows] == [2, 1, 1, 2, 1, 1, 0]
     assert [r["rows_late"] for r in rows] == [0, 0, 0, 1, 0, 0, 0]
@@ -186,3 +186,11 @@ def test_stream_survives_end_times_sent_in_milliseconds(spark, tmp_path):
     start_parquet_append(kept, f"{folder}/out", f"{folder}/state", {"availableNow": True}).awaitTermination()
     offsets = [r.kafka_offset for r in spark.read.parquet(f"{folder}/out").select("kafka_offset").collect()]
     assert sorted(offsets) == [1, 3, 4]
+
+
+def test_the_running_stream_logs_what_the_model_expects(spark, replay_folder):
+    for stop in (None, DAY + dt.timedelta(minutes=13)):
+        out = streams.replay_report(spark, replay_folder, stop_before=stop)
+        logged = streams.read_progress(spark, streams.progress_table(out)).orderBy("batch_start").collect()
+        expected = lateness.modeled_progress(spark, replay_folder).orderBy("batch_start").collect()
+        assert [r.asDict() for r in logged] == [r.asDict() for r in expected]
