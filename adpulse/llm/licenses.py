@@ -107,6 +107,10 @@ CLAUSES = {
 }
 
 
+#: Highest priority of a rule.
+STRONGEST = 5
+
+
 @dataclass(frozen=True)
 class Signature:
     label: str
@@ -121,7 +125,7 @@ def signatures() -> list[Signature]:
     for label in NAMES:
         identifier = re.escape(re.sub(rb"[^0-9a-z]+", b" ", label.encode())).replace(b"\\ ", b" ")
         rules += [
-            (label, b"spdx", rb"spdx licen[cs]e identifier " + identifier, 5),
+            (label, b"spdx", rb"spdx licen[cs]e identifier " + identifier, STRONGEST),
             (label, b"org licen", rb"(?:opensource|spdx) org licen[cs]es " + identifier, 2),
         ]
     names = [(label, keyword, name) for label, (keyword, name) in NAMES.items()]
@@ -151,12 +155,14 @@ def statements(padded: bytes, rules: dict[bytes, list[Signature]]) -> list[Signa
     found = [
         (*match.span(), rule) for keyword, gated in rules.items() if keyword in padded for rule in gated for match in rule.expression.finditer(padded)
     ]
-    found.sort(key=lambda d: (-d[2].priority, d[0] - d[1], d[0], d[2].label))
-    kept: list[tuple[int, int, Signature]] = []
-    for start, end, rule in found:
-        if not any(a <= start and end <= b for a, b, _ in kept):
-            kept.append((start, end, rule))
-    return [rule for _, _, rule in kept]
+    found.sort(key=lambda d: (d[0], -d[1], -d[2].priority, d[2].label))
+    kept: list[Signature] = []
+    reach = [0] * (STRONGEST + 1)  # of each priority, how far the matches seen so far extend
+    for _, end, rule in found:
+        if max(reach[rule.priority :]) < end:
+            kept.append(rule)
+        reach[rule.priority] = max(reach[rule.priority], end)
+    return kept
 
 
 def scan(text: bytes, rules: dict[bytes, list[Signature]]) -> dict:
@@ -165,9 +171,12 @@ def scan(text: bytes, rules: dict[bytes, list[Signature]]) -> dict:
     padded = b" " + b" ".join(words) + b" "
     places, marks = [], set()
     for phrase, label in PHRASES.items():
+        place, counted = 0, 0
         at = padded.find(b" " + phrase + b" ")
         while at >= 0:
-            places.append(padded.count(b" ", 0, at))
+            place += padded.count(b" ", counted, at)
+            counted = at
+            places.append(place)
             marks.add(label)
             at = padded.find(b" " + phrase + b" ", at + 1)
     kept = statements(padded, rules)
@@ -176,7 +185,7 @@ def scan(text: bytes, rules: dict[bytes, list[Signature]]) -> dict:
         "phrase_starts": sorted(places),
         "phrase_labels": sorted(marks),
         "labels": sorted(marks | {r.label for r in kept}),
-        "score": max([0.5 * bool(places), *(r.priority / 5 for r in kept)]),
+        "score": max([0.5 * bool(places), *(r.priority / STRONGEST for r in kept)]),
     }
 
 

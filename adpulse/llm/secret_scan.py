@@ -10,7 +10,7 @@ trigram runs on every document.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -145,6 +145,8 @@ def _quoted(value: str) -> str:
 
 
 NO_SPANS = "array<struct<start:int,order:int,kind:string,end:int>>"
+#: Matches of a text whose positions are summed up together.
+BLOCK = 64
 
 
 def _spans(text: Column, rule: SecretRule, order: int) -> Column:
@@ -158,29 +160,47 @@ def _spans(text: Column, rule: SecretRule, order: int) -> Column:
         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("size"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("key"),
     )
-    return F.aggregate(
-        F.filter(found, lambda m: m["size"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast(NO_SPANS).alias("spans")),
-        lambda s, m: F.struct(
-            (s["at"] + m["gap"] + m["size"]).alias("at"),
-            F.when(
-                m["key"] >= rule.least,
-                F.concat(
-                    s["spans"],
-                    F.array(
-                        F.struct(
-                            (s["at"] + m["gap"]).alias("start"),
-                            F.lit(order).alias("order"),
-                            F.lit(rule.kind).alias("kind"),
-                            (s["at"] + m["gap"] + m["size"]).alias("end"),
-                        )
-                    ),
-                ),
-            )
-            .otherwise(s["spans"])
-            .alias("spans"),
+    matches = F.filter(found, lambda m: m["size"].isNotNull())
+    placed = _with(matches, lambda all_of_them: _positions(all_of_them, lambda m: m["gap"] + m["size"]))
+    return F.transform(
+        F.filter(placed, lambda p: p["row"]["key"] >= rule.least),
+        lambda p: F.struct(
+            (p["end"] - p["row"]["size"]).alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), p["end"].alias("end")
         ),
-    )["spans"]
+    )
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sum(rows: Column, size: Callable[[Column], Column]) -> Column:
+    return F.aggregate(rows, F.lit(0), lambda total, row: total + size(row))
+
+
+def _positions(rows: Column, size: Callable[[Column], Column]) -> Column:
+    """An array of structs (row, end): each row, and the sum of the sizes up to and with it.
+
+    A running sum that gathers its results would copy them at every step.  So rows are
+    summed within short blocks, and blocks among each other.
+    """
+    blocks = F.transform(F.sequence(F.lit(1), F.size(rows) + 1, F.lit(BLOCK)), lambda at: F.slice(rows, at, BLOCK))
+    sums = F.transform(blocks, lambda block: F.struct(block.alias("rows"), _sum(block, size).alias("total")))
+
+    def within(block: Column, before: Column) -> Column:
+        return F.transform(
+            block, lambda row, n: F.struct(row.alias("row"), (before + _sum(F.slice(block, 1, n + 1), size)).alias("end"))
+        )
+
+    def among(every: Column) -> Column:
+        return F.flatten(
+            F.transform(
+                every, lambda block, n: _with(_sum(F.slice(every, 1, n), lambda b: b["total"]), lambda before: within(block["rows"], before))
+            )
+        )
+
+    return _with(sums, among)
 
 
 def find_secrets(
