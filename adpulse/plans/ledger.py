@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.timecols import bucket_end, bucket_start, shift_seconds
 from adpulse.operators.enrich import attach_dimension
-from adpulse.plans.streams import continuous_report_folder, progress_table
+from adpulse.plans.streams import monitored_report_folder, progress_table
 from adpulse.plans.views import campaigns, decoded_records
 from adpulse.schemas import ARRIVAL_ORDER
 from adpulse.session import new_work_dir
@@ -49,7 +49,7 @@ def record_fates(records: DataFrame, progress: DataFrame, dim: DataFrame, delay_
 
 def view_loss_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Records by hour of arrival and fate; the ledger of single records is stored beside it."""
-    progress = read_progress(spark, progress_table(continuous_report_folder(spark, folder)))
+    progress = read_progress(spark, progress_table(monitored_report_folder(spark, folder)))
     fates = record_fates(decoded_records(spark, folder), progress, campaigns(spark, folder))
     path = new_work_dir(spark, "ledger")
     ledger = fates.select("kafka_partition", "kafka_offset", "kafka_time", "fate")

@@ -66,10 +66,10 @@ def run_to_end(spark: SparkSession, replay: Replay, start, *, idle_batches: bool
         raise query.exception()
 
 
-def replay_report(spark: SparkSession, folder: str, stop_before: dt.datetime | None = None) -> str:
+def replay_report(spark: SparkSession, folder: str, stop_before: dt.datetime | None = None, monitored: bool = False) -> str:
     """Stream the report over the replayed topic; return its output folder.
 
-    The metrics of each micro-batch are logged beside it while the stream runs.
+    If ``monitored``, the metrics of each micro-batch are logged beside it while the stream runs.
 
     With ``stop_before`` the run stops after the last minute before that
     time (no idle batch), then restarts on the same checkpoint and output for
@@ -81,10 +81,10 @@ def replay_report(spark: SparkSession, folder: str, stop_before: dt.datetime | N
     output, checkpoint = f"{work}/output", f"{work}/checkpoint"
     dim_path = f"{folder.rstrip('/')}/campaigns.parquet"
 
-    log = ProgressLog(spark, progress_table(output))
+    log = ProgressLog(spark, progress_table(output)) if monitored else None
 
     def start():
-        report = report_stream(minute_stream(spark, replay), spark.read.parquet(dim_path))
+        report = report_stream(minute_stream(spark, replay), spark.read.parquet(dim_path), monitored=monitored)
         return start_report_sink(report, output, checkpoint, AVAILABLE_NOW)
 
     if stop_before is not None:
@@ -120,6 +120,11 @@ def continuous_report_folder(spark: SparkSession, folder: str, anew: bool = Fals
     return finished_run(spark, "report", folder, replay_report, anew)
 
 
+def monitored_report_folder(spark: SparkSession, folder: str) -> str:
+    """Output folder of a finished report run with a log of its micro-batches beside it."""
+    return finished_run(spark, "monitored", folder, lambda s, f: replay_report(s, f, monitored=True))
+
+
 def restarted_report_folder(spark: SparkSession, folder: str, anew: bool = False) -> str:
     """Output folder of a report run stopped after 09:59 and restarted."""
     return finished_run(spark, "restart", folder, lambda s, f: replay_report(s, f, RESTART_AT), anew)
@@ -132,7 +137,7 @@ def continuous_campaign_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def watermark_progress(spark: SparkSession, folder: str) -> DataFrame:
     """The streamed report's micro-batches as it logged them: rows, newest end, watermark, late rows, closed windows."""
-    return read_progress(spark, progress_table(continuous_report_folder(spark, folder)))
+    return read_progress(spark, progress_table(monitored_report_folder(spark, folder)))
 
 
 def campaign_report_restart(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,7 +45,7 @@ def test_every_record_has_one_fate(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path), records, [(1, 10, "ten"), (2, 10, "ten again"), (3, None, "none")])
     counted = {r["fate"]: r["records"] for r in view_loss_ledger(spark, folder).collect()}
     assert counted == Counter(want.values())
-    output = streams.continuous_report_folder(spark, folder)
+    output = streams.monitored_report_folder(spark, folder)
     progress = streams.read_progress(spark, streams.progress_table(output))
     fates = record_fates(decoded_records(spark, folder), progress, campaigns(spark, folder))
     assert {r["kafka_offset"]: r["fate"] for r in fates.collect()} == want

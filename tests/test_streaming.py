@@ -190,7 +190,7 @@ def test_stream_survives_end_times_sent_in_milliseconds(spark, tmp_path):
 
 def test_the_running_stream_logs_what_the_model_expects(spark, replay_folder):
     for stop in (None, DAY + dt.timedelta(minutes=13)):
-        out = streams.replay_report(spark, replay_folder, stop_before=stop)
+        out = streams.replay_report(spark, replay_folder, stop_before=stop, monitored=True)
         logged = streams.read_progress(spark, streams.progress_table(out)).orderBy("batch_start").collect()
         expected = lateness.modeled_progress(spark, replay_folder).orderBy("batch_start").collect()
         assert [r.asDict() for r in logged] == [r.asDict() for r in expected]
