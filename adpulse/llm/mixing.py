@@ -3,24 +3,29 @@
 A source whose target is e times its size expects e copies of each document.
 The expected copies are summed along the source, one random offset is added, and
 a document is emitted once per whole number that its step of the sum crosses
-(systematic sampling).  Documents run from short to long, so thinning takes
-every length alike and the taken words stay within about one document of the
-target.
+(systematic sampling).  Documents run from long to short.  The few that each hold
+a noticeable part of their source are settled first: after each of them, the next
+ones expect what is left of the target.  So the taken words end near the target
+even where one document outweighs most others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.llm.rows import row_key, stratum, whole_row, without
+from adpulse.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of one length class (an eighth of a doubling) are summed in so many
 #: pieces, so that a source with one hot length still spreads over tasks.
 PIECE_BITS = 6
+#: A document with more than one part in so many of its source's words is settled
+#: before the others, so there are fewer of them than this in any source.
+LARGE_PART = 500
 
 
 def source_targets(sizes: DataFrame, share: float, weights: Sequence[float], most: float) -> DataFrame:
@@ -49,6 +54,33 @@ def source_targets(sizes: DataFrame, share: float, weights: Sequence[float], mos
     )
 
 
+def _crossed(before: Column, expected: Column, offset: Column) -> Column:
+    """Whole numbers crossed by a step of ``expected`` copies from the sum ``before`` it."""
+    return (F.floor(before + expected + offset) - F.floor(before + offset)).cast("int")
+
+
+def _settled(large: Column, target: Column, source_size: Column, offset: Column, most: float) -> Column:
+    """Copies of a source's large documents in turn, and the copies that each of the rest then expects."""
+
+    def expected(state: Column) -> Column:
+        share = F.when(state["words"] > 0, state["wanted"] / state["words"]).otherwise(0.0)
+        return F.greatest(F.lit(0.0), F.least(F.lit(float(most)), share))
+
+    def settle(state: Column, size: Column) -> Column:
+        copies = _crossed(state["total"], expected(state), offset)
+        return F.struct(
+            (state["wanted"] - copies * size).alias("wanted"),
+            (state["words"] - size).alias("words"),
+            (state["total"] + expected(state)).alias("total"),
+            F.concat(state["copies"], F.array(copies)).alias("copies"),
+        )
+
+    start = F.struct(
+        target.alias("wanted"), source_size.alias("words"), F.lit(0.0).alias("total"), F.array().cast("array<int>").alias("copies")
+    )
+    return F.aggregate(large, start, settle, lambda s: F.struct(s["copies"].alias("copies"), expected(s).alias("expected")))
+
+
 def _counted(
     docs: DataFrame,
     share: float = 1.5,
@@ -61,33 +93,52 @@ def _counted(
 ) -> DataFrame:
     """Each document as one struct ``row``, with size, source_size, target and copies."""
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
-    measured = [
+    draw = F.xxhash64(F.lit(seed), F.col(key))
+    placed = [
         stratum(F.col(source)).alias("stratum"),
         size.alias("size"),
-        F.xxhash64(F.lit(seed), F.col(key)).alias("draw"),
+        (-F.floor(F.log2(size + 1) * 8)).alias("shortness"),
+        F.shiftrightunsigned(draw, 64 - PIECE_BITS).alias("piece"),
+        draw.alias("draw"),
+        row_key(F.col(key), F.col(text)).alias("tie"),
     ]
-    placed = {
-        "length_class": F.floor(F.log2(F.col("size") + 1) * 8),
-        "piece": F.shiftrightunsigned("draw", 64 - PIECE_BITS),
-    }
-    at = ["stratum", "length_class", "piece"]
-    cells = docs.select(*measured).withColumns(placed).groupBy(*at).agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
-    along = Window.partitionBy("stratum").orderBy("length_class", "piece")
+    at = ["stratum", "shortness", "piece"]
+    places = stored(docs.select(*placed), "document-sizes")
+    cells = places.groupBy(*at).agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
+    along = Window.partitionBy("stratum").orderBy("shortness", "piece")
     before = cells.select(*at, (F.sum("rows").over(along) - F.col("rows")).alias("before"))
     targets = source_targets(cells.groupBy("stratum").agg(F.sum("size").alias("source_size")), share, weights, most)
 
+    least_size = F.pow(F.lit(2.0), -F.col("shortness") / 8) - 1  # of any document in the cell
+    in_turn = F.array_sort(F.collect_list(F.struct("shortness", "piece", "draw", "tie", "size")))
+    large = (
+        places.join(targets.select("stratum", "source_size"), "stratum")
+        .where(least_size * LARGE_PART > F.col("source_size"))
+        .groupBy("stratum")
+        .agg(in_turn["size"].alias("large"))  # fewer than LARGE_PART numbers
+    )
     offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "stratum"), 48) / float(1 << 16)
-    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    # Documents of one source expect equally many copies, so the sum up to rank r is r times that.
-    crossed = F.floor(F.col("rank") * expected + offset) - F.floor((F.col("rank") - 1) * expected + offset)
+    sizes = F.coalesce("large", F.array().cast("array<long>"))
+    plans = targets.join(large, "stratum", "left").select(
+        "stratum",
+        "source_size",
+        "target",
+        offset.alias("offset"),
+        _settled(sizes, F.col("target"), F.col("source_size"), offset, most).alias("settled"),
+    )
+
     in_cell = Window.partitionBy(*at).orderBy("draw", "tie")
+    ahead = F.size("settled.copies")
+    # The rest of a source expect equally many copies, so their sum up to rank r is r times that.
+    expected = F.col("settled.expected")
+    of_rest = _crossed((F.col("rank") - ahead - 1) * expected, expected, F.col("offset"))
     return (
-        docs.select(whole_row(docs).alias("row"), *measured, row_key(F.col(key), F.col(text)).alias("tie"))
-        .withColumns(placed)
+        docs.select(whole_row(docs).alias("row"), *placed)
         .join(before, at)
-        .withColumn("rank", F.col("before") + F.row_number().over(in_cell))
-        .join(targets, "stratum")
-        .select("row", "size", "source_size", "target", crossed.alias("copies"))
+        .withColumn("rank", (F.col("before") + F.row_number().over(in_cell)))
+        .join(plans, "stratum")
+        .withColumn("copies", F.when(F.col("rank") > ahead, of_rest).otherwise(F.get("settled.copies", (F.col("rank") - 1).cast("int"))))
+        .select("row", "size", "source_size", "target", "copies")
     )
 
 

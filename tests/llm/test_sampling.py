@@ -53,6 +53,20 @@ def test_taken_words_stay_within_one_document_of_the_target(documents):
     assert all(abs(taken[s] - target[s]) <= 1.5 * longest[s] for s in target)
 
 
+def test_small_sources_with_uneven_documents_come_near_their_targets(spark):
+    """Thirty documents a source, the longest a fifth of it; each source ends within a few short documents."""
+    sizes = [200, 150, 120, 90, 70, 60, 50, 40, 30, 25] + list(range(20, 0, -1))
+    rows = [(100 * s + i, "w " * n, f"s{s}") for s in range(9) for i, n in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in (1, 2, 3):
+        taken, target = Counter(), {}
+        for r in mixture_copies(docs, seed=seed).collect():
+            assert 0 <= r.copies <= 2
+            taken[r.source] += r.copies * r.size
+            target[r.source] = r.target
+        assert all(abs(taken[s] / target[s] - 1) < 0.03 for s in target), (taken, target)
+
+
 def test_mixed_repeats_whole_rows(documents):
     counted = mixture_copies(documents).collect()
     got = Counter((r.doc_id, r.text, r.size) for r in mixed(documents).collect())
