@@ -31,6 +31,8 @@ EDITED_LENGTH = 40
 BLOCK_LENGTH = 4_000_000
 #: Bytes of documents that a task looks up at once.
 PIECE = 1 << 20
+#: Shared q-grams that are counted at once, one for each pair of places in text and passage.
+MATCHES = 1 << 20
 TABLE_BITS = 22
 #: Base of the checksums of short passages, and its inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
@@ -63,15 +65,23 @@ def powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sum of their counts."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[begins], np.add.reduceat(counts[order], begins)
+
+
 class PassageIndex:
     """The q-grams of a block of passages, with what each passage needs for a match."""
 
     def __init__(self, passages: list[tuple[int, bytes]]):
         self.ids = [i for i, _ in passages]
         self.texts = [np.frombuffer(t, np.uint8) for _, t in passages]
-        length = np.array([len(t) for t in self.texts], np.int64)
-        self.edits = (length * EDIT_RATE).astype(np.int64)
-        self.needed = length - GRAM + 1 - self.edits * GRAM
+        self.length = np.array([len(t) for t in self.texts], np.int64)
+        self.edits = (self.length * EDIT_RATE).astype(np.int64)
+        self.needed = self.length - GRAM + 1 - self.edits * GRAM
         found = [grams(t if len(t) >= EDITED_LENGTH else t[:0]) for t in self.texts]
         gram = np.concatenate(found)
         order = np.argsort(gram, kind="stable")
@@ -88,22 +98,57 @@ class PassageIndex:
                 sums.setdefault(len(t), set()).add(int((self.texts[i] * powers(BASE, len(t))).sum()))
         self.sums = {length: np.array(sorted(s), np.uint64) for length, s in sums.items()}
 
-    def regions(self, text: np.ndarray) -> list[tuple[int, int]]:
-        """Pairs (passage, first diagonal of a band) that share enough q-grams."""
+    def regions(self, text: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Rows (passage, piece, first diagonal, last diagonal) where bands of diagonals share enough q-grams.
+
+        A phrase that stands often in the text and in many passages gives one
+        match for each pair of places.  Matches are counted in slices of bounded
+        size; only bands that the next slice can still add to are carried on.
+        """
         gram = grams(text)
         place = np.flatnonzero(self.seen[gram >> np.uint64(64 - TABLE_BITS)])
         first = np.searchsorted(self.gram, gram[place])
         times = np.searchsorted(self.gram, gram[place], side="right") - first
         place, first, times = place[times > 0], first[times > 0], times[times > 0]
-        entry = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-        item = self.item[entry]
-        width = self.edits[item] + 1
-        band = (np.repeat(place, times) - self.at[entry]) // width
+        until = np.cumsum(times)
         span = np.int64(len(text) + 2 * PIECE)
-        keys, shared = np.unique(np.concatenate([item * span + band + PIECE, item * span + band - 1 + PIECE]), return_counts=True)
-        item, band = keys // span, keys % span - PIECE
-        enough = shared >= self.needed[item]
-        return list(zip(item[enough].tolist(), (band * (self.edits[item] + 1))[enough].tolist()))
+        keys, shared = np.empty(0, np.int64), np.empty(0, np.int64)
+        total = int(times.sum())
+        growing: dict[int, tuple[int, int, int]] = {}  # a passage's last region, which the next slice may extend
+        for low in range(0, total, MATCHES):
+            match = np.arange(low, min(low + MATCHES, total))
+            at = np.searchsorted(until, match, side="right")
+            entry = first[at] + match - (until[at] - times[at])
+            item = self.item[entry]
+            band = (place[at] - self.at[entry]) // (self.edits[item] + 1)
+            key = item * span + band + PIECE
+            keys, shared = _summed(np.concatenate([keys, key, key - 1]), np.concatenate([shared, np.ones(2 * len(key), np.int64)]))
+            item, band = keys // span, keys % span - PIECE
+            # The last place in the text that can still add to a band.
+            end = (band + 2) * (self.edits[item] + 1) + self.length[item]
+            closed = end < place[at[-1]] if low + MATCHES < total else np.ones(len(keys), bool)
+            for i, piece, begin, last in self._joined(item, band, closed & (shared >= self.needed[item]), starts):
+                before = growing.get(i)
+                if before and before[0] == piece and begin - before[2] <= self.length[i]:
+                    begin = before[1]
+                elif before:
+                    yield i, *before
+                growing[i] = (piece, begin, last)
+            keys, shared = keys[~closed], shared[~closed]
+        for i, region in growing.items():
+            yield i, *region
+
+    def _joined(self, item: np.ndarray, band: np.ndarray, enough: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Bands of one passage in one piece of the text, less than its length apart, as one region."""
+        item, band = item[enough], band[enough]
+        if not len(item):
+            return
+        diagonal = band * (self.edits[item] + 1)
+        # A band may begin shortly before its piece; its middle lies in it.
+        piece = np.searchsorted(starts, diagonal + self.edits[item] + self.length[item] // 2, side="right") - 1
+        begins = np.flatnonzero(np.concatenate([[True], (np.diff(item) != 0) | (np.diff(piece) != 0) | (np.diff(diagonal) > self.length[item[1:]])]))
+        ends = np.append(begins[1:], len(item)) - 1
+        yield from zip(item[begins].tolist(), piece[begins].tolist(), diagonal[begins].tolist(), diagonal[ends].tolist())
 
     def whole_words(self, text: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
         """Pairs (short passage, piece) where the piece, one of those that begin at ``starts``, holds the passage."""
@@ -125,15 +170,17 @@ class PassageIndex:
                 for item in self.short.get(text[begin[at] : begin[at] + length].tobytes(), ()):
                     yield item, int(piece[at])
 
-    def distance(self, text: np.ndarray, item: int, diagonal: int) -> int:
-        """Fewest edits between the passage and text along the band's diagonals, one budget wider on each side."""
+    def distance(self, text: np.ndarray, item: int, first: int, last: int) -> int:
+        """Fewest edits between the passage and text along the diagonals of a region, one budget wider on each side."""
         passage, edits = self.texts[item], int(self.edits[item])
-        start, width = diagonal - edits, 4 * edits + 2
+        start, width = first - edits, last - first + 4 * edits + 2
         window = np.zeros(len(passage) + width, np.uint8)  # 0 stands in no normalised text
         low, high = max(start, 0), min(start + len(window), len(text))
         window[low - start : max(high, low) - start] = text[low : max(high, low)]
-        steps = np.arange(width)
-        cost = np.zeros(width, np.int64)  # a match may begin on any diagonal
+        if passage.tobytes() in window.tobytes():
+            return 0
+        steps = np.arange(width, dtype=np.int32)
+        cost = np.zeros(width, np.int32)  # a match may begin on any diagonal
         for row, character in enumerate(passage):
             aligned = cost + (window[row : row + width] != character)
             aligned[:-1] = np.minimum(aligned[:-1], cost[1:] + 1)
@@ -178,12 +225,11 @@ def _look_up(index: PassageIndex, pieces: list[tuple[int, bytes]], found: list[d
         return
     joined = np.frombuffer(b"\0".join(p for _, p in pieces), np.uint8)
     starts = np.cumsum([0] + [len(p) + 1 for _, p in pieces])
-    for item, diagonal in index.regions(joined):
-        # A band may begin shortly before its piece; its middle lies in it.
-        middle = diagonal + int(index.edits[item]) + len(index.texts[item]) // 2
-        piece = int(np.searchsorted(starts, middle, side="right")) - 1
+    for item, piece, first, last in index.regions(joined, starts):
         row, start = pieces[piece][0], int(starts[piece])
-        edits = index.distance(joined[start : start + len(pieces[piece][1])], item, diagonal - start)
+        if found[row].get(item) == 0:
+            continue
+        edits = index.distance(joined[start : start + len(pieces[piece][1])], item, first - start, last - start)
         if edits <= index.edits[item]:
             found[row][item] = min(edits, found[row].get(item, edits))
     for item, piece in index.whole_words(joined, starts):
