@@ -110,10 +110,10 @@ def _counted(
     targets = source_targets(cells.groupBy("stratum").agg(F.sum("size").alias("source_size")), share, weights, most)
 
     least_size = F.pow(F.lit(2.0), -F.col("shortness") / 8) - 1  # of any document in the cell
+    sized = cells.select(*at, F.sum("size").over(Window.partitionBy("stratum")).alias("source_size"))
     in_turn = F.array_sort(F.collect_list(F.struct("shortness", "piece", "draw", "tie", "size")))
     large = (
-        places.join(targets.select("stratum", "source_size"), "stratum")
-        .where(least_size * LARGE_PART > F.col("source_size"))
+        places.join(sized.where(least_size * LARGE_PART > F.col("source_size")), at, "left_semi")
         .groupBy("stratum")
         .agg(in_turn["size"].alias("large"))  # fewer than LARGE_PART numbers
     )
