@@ -76,3 +76,8 @@ def test_restated_history_has_the_current_networks(spark, tmp_path):
 def test_the_read_of_an_hour_selects_only_its_folders(spark, small):
     got = sorted(r["folder"] for r in outputs.report_partition_read_plan(spark, small).collect())
     assert got and got == sorted(folder for (folder,) in duck(small).sql(osql.NETWORK_HOUR_FOLDERS).fetchall())
+
+
+def test_reports_on_a_local_disk_have_no_checksum_files(spark, tmp_path):
+    write_partitioned(spark.createDataFrame(BATCH, REPORT_SCHEMA), str(tmp_path / "report"))
+    assert not list((tmp_path / "report").rglob(".part-*.crc"))
