@@ -9,6 +9,7 @@ import pytest
 from adpulse.plans import oracle_sql as osql
 from adpulse.plans import outputs
 from adpulse.schemas import CAMPAIGN_SCHEMA, REPORT_SCHEMA
+from adpulse.sinks import parquet
 from adpulse.sinks.parquet import read_report, restate_networks, write_partitioned
 from tables import duck, write_tables
 
@@ -81,3 +82,19 @@ def test_the_read_of_an_hour_selects_only_its_folders(spark, small):
 def test_reports_on_a_local_disk_have_no_checksum_files(spark, tmp_path):
     write_partitioned(spark.createDataFrame(BATCH, REPORT_SCHEMA), str(tmp_path / "report"))
     assert not list((tmp_path / "report").rglob(".part-*.crc"))
+
+
+def test_a_merge_writes_each_folder_once(spark, tmp_path, monkeypatch):
+    writes = []
+
+    def write(df, path, *args, **kwargs):
+        writes.append(_rows(df.select(*REPORT_SCHEMA.names)))
+        write_partitioned(df, path, *args, **kwargs)
+
+    write_partitioned(spark.createDataFrame(STREAMED, REPORT_SCHEMA), str(tmp_path / "report"))
+    monkeypatch.setattr(parquet, "write_partitioned", write)
+    monkeypatch.setattr(parquet, "copy_report", lambda *args: writes.append(args))
+    wanted = [STREAMED[0], *BATCH[1:]]
+    merged = parquet.merge_report(spark, str(tmp_path / "report"), spark.createDataFrame(wanted, REPORT_SCHEMA))
+    assert writes == [wanted]
+    assert _rows(read_report(spark, merged).select(*REPORT_SCHEMA.names)) == wanted
