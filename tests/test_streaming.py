@@ -73,6 +73,19 @@ def test_restart_matches_one_run(spark, replay_folder):
     assert sorted(tuple(r) for r in rows.collect()) == EXPECTED
 
 
+def test_state_of_a_long_run_is_kept_on_disk(spark, replay_folder, monkeypatch):
+    monkeypatch.setattr(streams, "STATE_RECORDS", 2)
+    settings = []
+    run = streams.replay_settings
+    monkeypatch.setattr(streams, "replay_settings", lambda *args: settings.append(run(*args)) or settings[-1])
+    out = streams.replay_report(spark, replay_folder, stop_before=DAY + dt.timedelta(minutes=13))
+    rows = read_report(spark, out).select("campaign_id", "network_id", "minute_timestamp", "avg_duration", "total_count")
+    assert sorted(tuple(r) for r in rows.collect()) == EXPECTED
+    for used in settings:
+        assert used["spark.sql.streaming.stateStore.providerClass"].endswith("RocksDBStateStoreProvider")
+        assert used["spark.sql.shuffle.partitions"] == spark.sparkContext.defaultParallelism
+
+
 def test_model_matches_stream(spark, replay_folder):
     rows = lateness.modeled_stream_report(spark, replay_folder).collect()
     assert sorted(tuple(r) for r in rows) == EXPECTED
