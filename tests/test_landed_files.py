@@ -10,9 +10,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from adpulse.functions.payload import PLAIN_VIEW
 from adpulse.plans import quality, streams
 from adpulse.session import session_conf
-from adpulse.streaming.ingest import start_parquet_append
+from adpulse.streaming.ingest import classify_lines, start_parquet_append
 from tables import write_lines, write_tables
 
 T = dt.datetime(2024, 1, 1, 0, 10)
@@ -88,3 +89,9 @@ def test_a_large_file_is_split_over_tasks(spark, tmp_path):
     read = spark.read.parquet(f"{work}/output")
     assert read.select("task").distinct().count() > 1
     assert sorted((r.file_path, r.line_number, r.line) for r in read.collect()) == [x[:3] for x in lines]
+
+
+def test_each_line_is_decoded_once(spark):
+    lines = spark.createDataFrame([(FILE_A, 1, view("a", 10))], "file_path string, line_number long, line string")
+    plan = classify_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(PLAIN_VIEW) == 1
