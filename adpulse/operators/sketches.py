@@ -1,6 +1,6 @@
 """Fixed-memory approximate aggregates.
 
-These map to Spark's built-in sketches (HyperLogLog++ for distinct counts,
+These map to Spark's built-in sketches (HyperLogLog for distinct counts,
 Greenwald-Khanna for quantiles, Misra-Gries counters for frequent items), which
 merge partial sketches across tasks.
 """
@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch (about 16 KiB per group).
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch as a power of two.  A group starts with a few bytes, which hold
+# the exact answer, and grows to at most 8 KiB with a relative standard deviation of 0.9 %.
+DISTINCT_LOG_SIZE = 13
 
 # Rank accuracy of quantile sketches: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
@@ -23,8 +24,10 @@ QUANTILE_ACCURACY = 10_000
 FREQUENCY_COUNTERS = 768
 
 
-def approx_distinct(col: str, rsd: float = DISTINCT_RSD) -> Column:
-    return F.approx_count_distinct(col, rsd)
+def approx_distinct(col: str, log_size: int = DISTINCT_LOG_SIZE) -> Column:
+    # The sketch passes over empty texts, but not over their hashes.
+    item = F.when(F.col(col).isNotNull(), F.xxhash64(col))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(item, log_size))
 
 
 def approx_quantiles(col: str, probabilities: Sequence[float], accuracy: int = QUANTILE_ACCURACY) -> Column:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from adpulse.operators.sketches import frequent_items
+from adpulse.operators.sketches import approx_distinct, frequent_items
 from adpulse.plans import traffic
 from adpulse.plans.views import decoded_records
 
@@ -80,3 +80,11 @@ def test_exact_median_matches_brute_force(spark, medium):
         values = sorted(group["delay"])
         want = values[math.ceil(len(values) / 2) - 1]
         assert profile[minute.to_pydatetime()] == want
+
+
+def test_small_groups_are_counted_exactly(spark):
+    """A group's sketch starts as a list of its items, so many small groups need little memory."""
+    item = F.when(F.col("id") >= 500, F.col("id").cast("string")).otherwise("")
+    rows = spark.range(100_000).select((F.col("id") % 500).alias("g"), item.alias("item"))
+    counts = rows.groupBy("g").agg(approx_distinct("item").alias("n")).groupBy("n").count().collect()
+    assert [tuple(r) for r in counts] == [(200, 500)]
