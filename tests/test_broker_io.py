@@ -40,3 +40,12 @@ def test_landed_topic_table(spark, tmp_path):
     got = sorted((r["topic"], bytes(r["msg_value"]).decode(), r["run_id"], r["msg_key"]) for r in back.collect())
     assert got == [("a", "x", 1, None), ("b", "y", 2, None)]
     assert back.where(F.col("topic") == "a").count() == 1
+
+
+def test_messages_of_a_few_topics_are_not_sorted(spark, tmp_path):
+    df = spark.range(100).selectExpr("concat('topic-', id % 3) AS topic", "cast(id AS string) AS value")
+    publish(df, path=str(tmp_path / "topics"))
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = runs.last().physicalPlanDescription()
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
+    assert spark.read.parquet(str(tmp_path / "topics")).groupBy("topic").count().count() == 3
